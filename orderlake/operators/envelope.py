@@ -71,7 +71,10 @@ def classify_messages(log: DataFrame, ingest_date: Column | None = None, backfil
     outcome `other_topic`; pass None to classify every topic.
 
     Output columns: the log's columns, then `outcome`, `entity`, `ingest_date`
-    (date), `record` (map<string,variant>).
+    (date), `record` (map<string,variant>), `image` (the row image with its
+    date shifted), `lsn`, `ts_ms` (commit time, epoch ms), `table_field` and
+    `key_value` (the record's `table_name` and entity id). Unused columns are
+    pruned by the optimizer.
     """
     if backfill_day is not None:
         ingest_date = F.lit(backfill_day).cast("date")
@@ -124,13 +127,23 @@ def classify_messages(log: DataFrame, ingest_date: Column | None = None, backfil
     record = F.map_concat(F.map_filter(lineage, lambda k, v: ~F.map_contains_key(after, k)), image)
     out = df.withColumn("outcome", outcome)
     kept = F.col("outcome").isin(LANDED, UNROUTED)
-    return out.select(
+    entity = entity_of_table(F.col("_table"))
+    out = out.select(
         *log.columns,
         "outcome",
-        F.when(F.col("outcome") == LANDED, entity_of_table(F.col("_table"))).alias("entity"),
+        F.when(F.col("outcome") == LANDED, entity).alias("entity"),
         ingest_date.alias("ingest_date"),
         F.when(kept, record).alias("record"),
+        F.when(kept, image).alias("image"),
+        F.try_variant_get(msg, "$.payload.source.lsn", "bigint").alias("lsn"),
+        F.try_variant_get(msg, "$.payload.source.ts_ms", "bigint").alias("ts_ms"),
+        key_field_of_table(F.col("_table")).alias("_key_field"),
     )
+    # Fields of the landed record itself: its table_name (a row field of that
+    # name wins) and its entity id.
+    return out.withColumn("table_field", variant_text(F.try_element_at("record", F.lit("table_name")))) \
+              .withColumn("key_value", variant_text(F.try_element_at("record", F.col("_key_field")))) \
+              .drop("_key_field")
 
 
 def reject_record(df: DataFrame) -> Column:
