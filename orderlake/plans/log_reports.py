@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.dates import business_date
+from orderlake.functions.jsonvalue import variant_text
+from orderlake.functions.text import integer_text
 from orderlake.operators import lifecycle, monitoring, state
 from orderlake.operators.envelope import LANDED, classify_messages
-from orderlake.operators.events import change_events
+from orderlake.operators.events import change_events, last_version_per_key
+from orderlake.schemas import ORDERS
 from orderlake.sources.tables import read_change_log
 
 
@@ -123,3 +127,19 @@ def dedupe_replayed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landed records without the copies left by replays, redeliveries and repeated snapshots."""
     landed = _classified(spark, root).where(F.col("outcome") == LANDED)
     return state.dedupe_replayed_records(landed)
+
+
+def gmv_by_business_day(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and GMV per UTC+7 business day from the current orders rebuilt from the raw log.
+
+    The batch form of the running GMV stream: the newest version per order
+    (deletes and updates applied), its date checked and shifted, its total
+    read by the integer rule.
+    """
+    last = last_version_per_key(_events(spark, root).where(F.col("table_name") == ORDERS.table))
+    live = last.where(F.col("op") != "d")
+    day = business_date(variant_text(F.try_element_at("after", F.lit("date"))))
+    total = integer_text(variant_text(F.try_element_at("after", F.lit("total_amount"))))
+    return (live.select(day.alias("business_date"), total.alias("total_amount"))
+            .where(F.col("business_date").isNotNull())
+            .groupBy("business_date").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("gmv")))
