@@ -29,13 +29,27 @@ def with_parsed_object(df: DataFrame, value_col: str = "value", out_col: str = "
     )
     w = "__wrapped"
     staged = df.select("*", F.explode(F.array(wrapped)).alias(w))
-    first_is_object = F.try_variant_get(F.col(w), "$[0]", "map<string,variant>").isNotNull()
+    # Once the array parses as exactly [value, sentinel], the value is an object
+    # exactly when its text starts with `{` after JSON whitespace; testing the
+    # text avoids materialising the object.
+    first_is_object = text.rlike(r"^[ \t\r\n]*\{")
     sentinel_ok = F.try_variant_get(F.col(w), "$[1]", "string") == F.lit(SENTINEL)
     no_third = F.try_variant_get(F.col(w), "$[2]", "variant").isNull()
     obj = F.when(first_is_object & sentinel_ok & no_third, F.try_variant_get(F.col(w), "$[0]", "variant"))
     return staged.withColumn(out_col, obj).drop(w)
 
 
+def fenced(df: DataFrame) -> DataFrame:
+    """The same rows behind a one-row-per-row generator that filters are not pushed through.
+
+    Catalyst pushes a filter below the projection that computes its columns by
+    substituting their expressions, so an expensive derived column would be
+    computed once for the filter and again for the output. `inline` of a
+    one-element array keeps every later filter above the projection.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def variant_text(v: Column) -> Column:
     """A VARIANT scalar as text (strings unquoted); null for SQL or JSON null."""
     return F.try_variant_get(v, "$", "string")

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import BUSINESS_OFFSET_HOURS, business_date, business_day_of_instant
-from orderlake.functions.jsonvalue import variant_text, with_parsed_object
+from orderlake.functions.jsonvalue import fenced, variant_text, with_parsed_object
 from orderlake.schemas import BY_TABLE, LAKE_TOPICS
 
 # Outcome of a message, in check order.
@@ -141,9 +141,10 @@ def classify_messages(log: DataFrame, ingest_date: Column | None = None, backfil
     )
     # Fields of the landed record itself: its table_name (a row field of that
     # name wins) and its entity id.
-    return out.withColumn("table_field", variant_text(F.try_element_at("record", F.lit("table_name")))) \
-              .withColumn("key_value", variant_text(F.try_element_at("record", F.col("_key_field")))) \
-              .drop("_key_field")
+    out = (out.withColumn("table_field", variant_text(F.try_element_at("record", F.lit("table_name"))))
+           .withColumn("key_value", variant_text(F.try_element_at("record", F.col("_key_field"))))
+           .drop("_key_field"))
+    return fenced(out)
 
 
 def reject_record(df: DataFrame) -> Column:

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.jsonvalue import variant_text, with_parsed_object
+from orderlake.functions.jsonvalue import fenced, variant_text, with_parsed_object
 from orderlake.operators.envelope import entity_of_table, key_field_of_table
 from orderlake.schemas import LAKE_TOPICS
 
@@ -50,8 +50,8 @@ def change_events(log: DataFrame, topics: Sequence[str] = LAKE_TOPICS) -> DataFr
     upsert = F.col("op").isin("c", "u", "r") & (F.size("after") > 0)
     key_value = (F.when(upsert, variant_text(F.try_element_at("after", key_field)))
                  .when(F.col("op") == "d", variant_text(F.try_element_at("before", key_field))))
-    return (df.withColumn("entity", entity_of_table(F.col("table_name")))
-            .withColumn("key_value", key_value)
+    keyed = fenced(df.withColumn("entity", entity_of_table(F.col("table_name"))).withColumn("key_value", key_value))
+    return (keyed
             .where(F.col("entity").isNotNull() & F.col("op").isin(*CHANGE_OPS)
                    & F.col("key_value").isNotNull() & F.col("lsn").isNotNull())
             .select("topic", "partition", "offset", "timestamp", "table_name", "entity", "op", "key_value",

@@ -21,6 +21,20 @@ def read_bronze(spark: SparkSession, root: str, entity: str, table: str | None =
     return spark.read.schema(bronze_schema(e)).parquet(table_path(root, table or e.table))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give an input with fewer splits than the cluster has cores one split per core.
+
+    A log stored as a few large row groups scans as a few tasks, and parsing
+    JSON is CPU-bound, so those tasks would leave most cores idle. A large
+    input already has many more splits than cores and is left alone, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_change_log(spark: SparkSession, root: str, name: str = "change_log") -> DataFrame:
     """The change log as a bounded batch, in the Kafka source's columns."""
-    return spark.read.schema(CHANGE_LOG_SCHEMA).parquet(table_path(root, name))
+    return spread_small_input(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(table_path(root, name)))
