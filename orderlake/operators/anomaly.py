@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlake.session import checkpoint_root
+
 
 def gmv_anomaly_flags(daily: DataFrame, window_days: int = 7, z_threshold: float = 3.0) -> DataFrame:
     """Days whose GMV departs from the mean of the previous `window_days` by more than `z_threshold` sd."""
@@ -34,6 +36,10 @@ def forecast_daily_gmv(daily: DataFrame, horizon: int = 14, history_days: int =
     week; the band is ±1.96 residual standard deviations. Model parameters are
     a handful of scalars, so they travel as literals.
     """
+    checkpoint_root(daily.sparkSession)
+    # The series is a few rows per calendar day and is read by several small
+    # aggregates; materialise it once rather than recompute it from the orders.
+    daily = daily.checkpoint(eager=True)
     last = daily.agg(F.max("business_date")).first()[0]
     if last is None:
         return daily.sparkSession.createDataFrame(

@@ -9,6 +9,8 @@ order's `payment_id` matches nothing and is never used to join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,24 +18,30 @@ from orderlake.functions.dates import business_date
 from orderlake.functions.text import integer_text
 from orderlake.schemas import ENTITIES, ORDERS
 
+ORDER_FACT_COLUMNS = ("order_id", "date", "customer_id", "shipping_id", "product_id", "quantity", "item_price",
+                      "subtotal", "discount", "total_amount", "_ingestion_time")
+
 PAID = "PAID"
 DELIVERED = "DELIVERED"
 IN_TRANSIT = "IN_TRANSIT"
 
 
-def current_rows(df: DataFrame, entity: str) -> DataFrame:
+def current_rows(df: DataFrame, entity: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Per non-null id, the row with the latest `_ingestion_time`, then greatest `_row_hash`.
 
-    Nulls in either rank last. Remaining columns break full ties, so the pick is
-    deterministic. `max_by` aggregates partially before the shuffle, so many
-    copies of one id are reduced on the map side.
+    Nulls in either rank last. Only `columns` (default: all) are returned, and
+    they also break full ties, so the returned values are deterministic while
+    the scan reads just the id, the two ordering columns and `columns`.
+    `max_by` aggregates partially before the shuffle, so many copies of one id
+    are reduced on the map side.
     """
     key = ENTITIES[entity].key
-    rest = [c for c in df.columns if c not in ("_ingestion_time", "_row_hash")]
+    cols = list(dict.fromkeys([key, *(columns or df.columns)]))
+    rest = [c for c in cols if c not in ("_ingestion_time", "_row_hash")]
     order = F.struct("_ingestion_time", "_row_hash", *rest)
     return (df.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.max_by(F.struct(*df.columns), order).alias("r"))
+            .agg(F.max_by(F.struct(*cols), order).alias("r"))
             .select("r.*"))
 
 
@@ -55,24 +63,34 @@ def payment_summary(payments_current: DataFrame) -> DataFrame:
                  F.sum(F.when(is_paid, integer_text("amount"))).alias("paid_amount")))
 
 
-def enriched_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                    shipping: DataFrame, payments: DataFrame) -> DataFrame:
+def enriched_orders(orders: DataFrame, customers: DataFrame | None = None, products: DataFrame | None = None,
+                    shipping: DataFrame | None = None, payments: DataFrame | None = None) -> DataFrame:
     """One row per current order with its customer, product, shipment and payment facts.
 
-    Inputs are the raw bronze tables; each is reduced to current rows here. All
-    joins are left equi-joins on ids, so the optimizer and adaptive execution
-    pick broadcast or shuffle joins from measured sizes and split skewed keys.
+    Inputs are the raw bronze tables; each is reduced to current rows here.
+    Pass only the dimensions a report needs: a dimension left out is neither
+    read nor joined, and its columns are null. All joins are left equi-joins
+    on ids, so adaptive execution picks broadcast or shuffle joins from
+    measured sizes and splits skewed keys.
     """
-    o = typed_orders(current_rows(orders, "orders"))
-    c = current_rows(customers, "customer").select("customer_id", "city", "full_name")
-    p = current_rows(products, "product").select("product_id", "product_name", "category", "brand")
-    s = current_rows(shipping, "shipping").select("shipping_id", "courier", "shipping_status")
-    pay = payment_summary(current_rows(payments, "payments"))
-    joined = (o.join(c, "customer_id", "left")
-              .join(p, "product_id", "left")
-              .join(s, "shipping_id", "left")
-              .join(pay, "order_id", "left"))
-    return joined.select(
+    out = typed_orders(current_rows(orders, "orders", ORDER_FACT_COLUMNS))
+    dims = [
+        (customers, "customer", "customer_id", ["city", "full_name"]),
+        (products, "product", "product_id", ["product_name", "category", "brand"]),
+        (shipping, "shipping", "shipping_id", ["courier", "shipping_status"]),
+    ]
+    for table, entity, key, cols in dims:
+        if table is None:
+            out = out.select("*", *[F.lit(None).cast("string").alias(c) for c in cols])
+        else:
+            out = out.join(current_rows(table, entity, [key, *cols]), key, "left")
+    if payments is None:
+        out = out.select("*", F.lit(None).cast("bigint").alias("payments"), F.lit(None).cast("boolean").alias("paid"),
+                         F.lit(None).cast("bigint").alias("paid_payments"), F.lit(None).cast("bigint").alias("paid_amount"))
+    else:
+        cols = ["payment_id", "order_id", "payment_status", "amount"]
+        out = out.join(payment_summary(current_rows(payments, "payments", cols)), "order_id", "left")
+    return out.select(
         "order_id", "business_date", "customer_id", "city", "full_name", "product_id", "product_name",
         "category", "brand", "shipping_id", "courier", "shipping_status",
         F.coalesce("payments", F.lit(0)).cast("bigint").alias("payments"),

@@ -25,6 +25,11 @@ CATEGORICAL = ("payment_method", "category")
 NUMERIC = ("log_amount", "log_total", "quantity", "discount_rate", "hour", "weekday", "order_payments")
 
 
+def _category(c: str) -> F.Column:
+    """A category value usable as a feature level: blank or null becomes `?`."""
+    return F.when(F.trim(F.col(c)) != "", F.col(c)).otherwise(F.lit("?"))
+
+
 def payment_features(payments_current: DataFrame, enriched: DataFrame) -> DataFrame:
     """One row per current payment with its order's facts and model features."""
     orders = enriched.select("order_id", "category", "quantity", "subtotal", "discount", "total_amount", "payments")
@@ -33,8 +38,8 @@ def payment_features(payments_current: DataFrame, enriched: DataFrame) -> DataFr
     rate = F.when(F.col("subtotal") > 0, F.col("discount") / F.col("subtotal"))
     return p.select(
         "payment_id", "order_id", "payment_status", "_ingestion_time",
-        F.coalesce("payment_method", F.lit("?")).alias("payment_method"),
-        F.coalesce("category", F.lit("?")).alias("category"),
+        _category("payment_method").alias("payment_method"),
+        _category("category").alias("category"),
         F.coalesce(F.log1p(F.greatest(amount, F.lit(0))), F.lit(0.0)).alias("log_amount"),
         F.coalesce(F.log1p(F.greatest("total_amount", F.lit(0))), F.lit(0.0)).alias("log_total"),
         F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)).alias("quantity"),

@@ -71,7 +71,10 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def check_order_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Violation counts of the hash, duplicate, date, pricing and reference rules (zeros included)."""
     out = []
-    current = {e: current_rows(df, e) for e, df in tables.items()}
+    needed = {"orders": ["date", "customer_id", "shipping_id", "product_id", "quantity", "item_price", "subtotal",
+                         "discount", "total_amount"],
+              "payments": ["date", "order_id"]}
+    current = {e: current_rows(df, e, needed.get(e, ["date"])) for e, df in tables.items()}
     for entity, df in tables.items():
         e = ENTITIES[entity]
         computed = row_hash(list(e.business_columns))
@@ -139,7 +142,7 @@ def reconcile_log_with_source(events: DataFrame, tables: Mapping[str, DataFrame]
         log = last.where(F.col("table_name") == e.table).select(
             F.col("key_value").alias("_k"),
             F.struct(*[variant_text(F.try_element_at("after", F.lit(c))).alias(c) for c in biz]).alias("_log"))
-        src = current_rows(df, entity).select(
+        src = current_rows(df, entity, biz).select(
             F.col(e.key).alias("_k"), F.struct(*[F.col(c).cast("string").alias(c) for c in biz]).alias("_src"))
         j = log.join(src, "_k", "full_outer")
         status = (F.when(F.col("_src").isNull(), F.lit("only_in_log"))

@@ -17,9 +17,8 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {e: read_bronze(spark, root, e) for e in ENTITIES}
 
 
-def _enriched(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return enriched_orders(t["orders"], t["customer"], t["product"], t["shipping"], t["payments"])
+def _orders_only(spark: SparkSession, root: str) -> DataFrame:
+    return enriched_orders(read_bronze(spark, root, "orders"))
 
 
 def verify_row_hashes(spark: SparkSession, root: str) -> DataFrame:
@@ -52,20 +51,24 @@ def capture_change_log(spark: SparkSession, root: str, old_table: str = "bronze_
 
 def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Customer records grouped into one person through shared email or phone, transitively."""
-    return identity.customer_identity_clusters(current_rows(read_bronze(spark, root, "customer"), "customer"))
+    customers = current_rows(read_bronze(spark, root, "customer"), "customer", ["customer_id", "email", "phone"])
+    return identity.customer_identity_clusters(customers)
 
 
 def gmv_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
     """Business days whose GMV departs sharply from the previous week."""
-    return anomaly.gmv_anomaly_flags(daily_gmv(_enriched(spark, root)))
+    return anomaly.gmv_anomaly_flags(daily_gmv(_orders_only(spark, root)))
 
 
 def forecast_daily_gmv(spark: SparkSession, root: str, horizon: int = 14) -> DataFrame:
     """GMV forecast for the next fourteen business days from the daily history."""
-    return anomaly.forecast_daily_gmv(daily_gmv(_enriched(spark, root)), horizon)
+    return anomaly.forecast_daily_gmv(daily_gmv(_orders_only(spark, root)), horizon)
 
 
 def predict_payment_completion(spark: SparkSession, root: str) -> DataFrame:
     """Pending payments scored by their chance of becoming paid."""
-    payments = current_rows(read_bronze(spark, root, "payments"), "payments")
-    return prediction.predict_payment_completion(prediction.payment_features(payments, _enriched(spark, root)))
+    payments = current_rows(read_bronze(spark, root, "payments"), "payments",
+                            ["payment_id", "order_id", "payment_method", "payment_status", "amount", "_ingestion_time"])
+    orders = enriched_orders(read_bronze(spark, root, "orders"), products=read_bronze(spark, root, "product"),
+                             payments=read_bronze(spark, root, "payments"))
+    return prediction.predict_payment_completion(prediction.payment_features(payments, orders))

@@ -83,7 +83,7 @@ def running_gmv(spark: SparkSession, root: str) -> DataFrame:
 
 def running_sales_by_city_stream(spark: SparkSession, root: str) -> DataFrame:
     """Orders and GMV per customer city, updated every micro-batch from current orders."""
-    customers = current_rows(read_bronze(spark, root, "customer"), "customer")
+    customers = current_rows(read_bronze(spark, root, "customer"), "customer", ["customer_id", "city"])
     out = _run_state(spark, root, {"sales_by_city": running.sales_by_city_view(customers)})
     return cs.read_view(spark, out, "sales_by_city")
 
@@ -108,9 +108,9 @@ def dedupe_replayed_rows_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def enrich_orders_stream(spark: SparkSession, root: str, ingest_date: str | None = None) -> DataFrame:
     """Landed order records joined in flight with customer city, product category and courier."""
-    c = current_rows(read_bronze(spark, root, "customer"), "customer")
-    p = current_rows(read_bronze(spark, root, "product"), "product")
-    s = current_rows(read_bronze(spark, root, "shipping"), "shipping")
+    c = current_rows(read_bronze(spark, root, "customer"), "customer", ["customer_id", "city"])
+    p = current_rows(read_bronze(spark, root, "product"), "product", ["product_id", "category"])
+    s = current_rows(read_bronze(spark, root, "shipping"), "shipping", ["shipping_id", "courier"])
     work = fresh_folder(spark, "enrich-stream")
     stream = running.enriched_order_records_stream(_log_stream(spark, root), c, p, s, ingest_date)
     q = running.start_to_parquet(stream, f"{work}/out", f"{work}/checkpoint", DRAIN)
