@@ -84,8 +84,12 @@ def daily_active_customers(enriched: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders"), F.countDistinct("customer_id").alias("customers")))
 
 
-def approx_daily_active_customers(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Like daily_active_customers with a HyperLogLog++ distinct count (fixed memory per day)."""
+def approx_daily_active_customers(enriched: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Like daily_active_customers with a HyperLogLog sketch per day (bounded memory, mergeable).
+
+    Relative standard error about 1.04 / sqrt(2^lg_config_k), 0.8% by default;
+    small days are counted exactly by the sketch's sparse mode.
+    """
     return (enriched.where(F.col("business_date").isNotNull()).groupBy("business_date")
             .agg(F.count(F.lit(1)).alias("orders"),
-                 F.approx_count_distinct("customer_id", rsd).alias("approx_customers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).alias("approx_customers")))

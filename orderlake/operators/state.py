@@ -134,11 +134,12 @@ def dedupe_replayed_records(landed: DataFrame) -> DataFrame:
     after a change is kept, and records without a key are always kept.
     """
     img = canonical_json(F.col("image"))
-    keyed = landed.where(F.col("key_value").isNotNull()).withColumn("_img", img)
-    keyed = keyed.withColumn("_ord_ts", F.unix_micros("timestamp"))
-    n = with_neighbor(keyed, ["table_field", "key_value"], ["lsn", "_ord_ts", "partition", "offset"],
-                      F.col("_img"), "_prev")
+    # A record without a key is always kept: it gets a key of its own, so it is
+    # the first (and only) record of that key, in the same single pass.
+    own_key = F.concat_ws("\u0000", F.lit(""), "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
+    keyed = (landed.withColumn("_img", img)
+             .withColumn("_key", F.coalesce(F.col("key_value"), own_key))
+             .withColumn("_ord_ts", F.unix_micros("timestamp")))
+    n = with_neighbor(keyed, ["table_field", "_key"], ["lsn", "_ord_ts", "partition", "offset"], F.col("_img"), "_prev")
     kept = n.where(F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col("_img")))
-    cols = ["topic", "partition", "offset", F.col("table_field").alias("table_name"), "key_value", "lsn"]
-    return kept.select(*cols).unionByName(
-        landed.where(F.col("key_value").isNull()).select(*cols))
+    return kept.select("topic", "partition", "offset", F.col("table_field").alias("table_name"), "key_value", "lsn")
