@@ -18,7 +18,7 @@ from orderlake.sources.lake import read_typed_lake as read_typed
 from orderlake.sources.tables import read_bronze, read_change_log
 from orderlake.streaming import current_state as cs
 from orderlake.streaming import ingest
-from orderlake.streaming import running
+from orderlake.streaming import running, transitions
 
 DRAIN = {"availableNow": True}
 LOG_FILE = "change_log.parquet"
@@ -118,3 +118,11 @@ def enrich_orders_stream(spark: SparkSession, root: str, ingest_date: str | None
     return spark.read.parquet(f"{work}/out").select(
         "topic", "partition", "offset", "order_id", "business_date", "city", "category", "courier",
         F.col("total_amount").cast("bigint"))
+
+
+def order_state_transitions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Order stage changes maintained per order across micro-batches of the change stream."""
+    work = fresh_folder(spark, "transitions-stream")
+    q = transitions.start_transitions_stream(_log_stream(spark, root), f"{work}/state", f"{work}/checkpoint", DRAIN)
+    q.awaitTermination()
+    return transitions.read_transitions(spark, f"{work}/state")

@@ -110,3 +110,26 @@ def test_replay_free_stream_keeps_one_row_per_version(spark, made_up):
     out = spark.read.parquet(f"{work}/out")
     assert out.count() == out.select("table_name", "lsn").distinct().count()
     assert out.count() == change_events(made_up).select("table_name", "lsn").distinct().count()
+
+
+def test_transitions_stream_equals_batch_walk(spark):
+    from orderlake.operators.lifecycle import order_state_transitions
+    from orderlake.streaming import transitions
+    from tests.test_lifecycle import order, pay, ship
+    from orderlake.schemas import CHANGE_LOG_SCHEMA
+    rows = [pay("c", "PA", "A", "PENDING", 1, 0), order("c", "A", "SA", 2, 1), ship("c", "SA", "CREATED", 3, 2),
+            pay("u", "PA", "A", "PAID", 4, 60), ship("u", "SA", "IN_TRANSIT", 5, 120),
+            ship("u", "SA", "DELIVERED", 6, 300), ship("u", "SA", "DELIVERED", 6, 300),
+            order("c", "B", "SB", 10, 10), ship("c", "SB", "IN_TRANSIT", 11, 20), order("d", "B", None, 12, 30),
+            ship("c", "SC", "DELIVERED", 20, 0), order("r", "C", "SC", 21, 40),
+            order("c", "D", "SD", 30, 0), pay("c", "PD", "D", "PAID", 31, 5), pay("u", "PD", "E", "PAID", 32, 65)]
+    log = spark.createDataFrame([r[:4] + (i,) + r[5:] for i, r in enumerate(rows)], CHANGE_LOG_SCHEMA)
+    work = tempfile.mkdtemp(prefix="transitions-")
+    # Later versions first: the stream sees the log out of lsn order across batches.
+    _write_files(log.where("offset >= 8"), f"{work}/src", 2)
+    _write_files(log.where("offset < 8"), f"{work}/src", 2, seed=3)
+    transitions.start_transitions_stream(_stream(spark, f"{work}/src"), f"{work}/state", f"{work}/ckpt",
+                                         DRAIN).awaitTermination()
+    got = transitions.read_transitions(spark, f"{work}/state")
+    assert_same_rows(got.collect(), order_state_transitions(change_events(log)).collect())
+    assert got.count() == 6
