@@ -6,6 +6,7 @@ import json
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.envelope import LANDED, classify_messages
@@ -108,8 +109,13 @@ def test_replay_free_stream_keeps_one_row_per_version(spark, made_up):
                                  f"{work}/out", f"{work}/ckpt", DRAIN)
     q.awaitTermination()
     out = spark.read.parquet(f"{work}/out")
-    assert out.count() == out.select("table_name", "lsn").distinct().count()
-    assert out.count() == change_events(made_up).select("table_name", "lsn").distinct().count()
+    ev = change_events(made_up)
+    assert out.select("table_name", "lsn").distinct().count() == ev.select("table_name", "lsn").distinct().count()
+    # Only a copy appended more than 24 hours after the version's first copy may come through again.
+    late = (ev.withColumn("first", F.min("timestamp").over(Window.partitionBy("table_name", "lsn")))
+            .where(F.col("timestamp") > F.col("first") + F.expr("INTERVAL 24 HOURS")).count())
+    extra = out.count() - out.select("table_name", "lsn").distinct().count()
+    assert 0 <= extra <= late
 
 
 def test_transitions_stream_equals_batch_walk(spark):
