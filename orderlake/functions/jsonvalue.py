@@ -50,6 +50,12 @@ def fenced(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
+def variant_integer(v: Column, path: str) -> Column:
+    """The bigint at `path` when it is a JSON integer (not a string, fraction or other type), else null."""
+    sub = F.try_variant_get(v, path, "variant")
+    return F.when(F.to_json(sub).rlike(r"^-?[0-9]+\z"), F.try_variant_get(v, path, "bigint"))
+
+
 def variant_text(v: Column) -> Column:
     """A VARIANT scalar as text (strings unquoted); null for SQL or JSON null."""
     return F.try_variant_get(v, "$", "string")

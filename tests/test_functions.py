@@ -64,3 +64,11 @@ def test_strict_single_object_parse(spark):
     df = spark.createDataFrame([(v,) for v, _ in PARSE], "value binary")
     got = [r[0] for r in with_parsed_object(df).select(F.col("msg").isNotNull()).collect()]
     assert got == [ok for _, ok in PARSE]
+
+
+def test_variant_integer_accepts_only_json_integers(spark):
+    from orderlake.functions.jsonvalue import variant_integer
+    texts = ['{"a": 17}', '{"a": "17"}', '{"a": 1.5}', '{"a": -3}', '{"a": null}', '{"b": 1}', '{"a": 12345678901234}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(variant_integer(F.parse_json("t"), "$.a")).collect()]
+    assert got == [17, None, None, -3, None, None, 12345678901234]
