@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 
 from orderlake.operators.capture import capture_table, select_captured_tables, to_change_messages
 from orderlake.operators.events import change_events
