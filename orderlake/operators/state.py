@@ -81,21 +81,28 @@ def scd2_history(events: DataFrame) -> DataFrame:
 
 
 def delete_audit(events: DataFrame) -> DataFrame:
-    """Every delete with its time, the first creation before it and whether an update came between."""
+    """Every delete with its time, the first creation before it and whether an update came between.
+
+    The earliest `c`/`r` version before a delete is the key's earliest one
+    when that precedes the delete, and an update lies between them exactly
+    when the key's first update after that creation precedes the delete. Both
+    are per-key aggregates joined to the deletes, so the work stays linear
+    however often a hot key is deleted.
+    """
     v = versions(events)
-    deletes = v.where(F.col("op") == "d").select("table_name", "key_value", F.col("lsn").alias("d_lsn"),
-                                                   F.col("ts_ms").alias("d_ts"))
-    history = v.where(F.col("op").isin(*UPSERTS)).select("table_name", "key_value", "lsn", "op", "ts_ms")
-    before = deletes.join(history, ["table_name", "key_value"], "left").where(
-        F.col("lsn").isNull() | (F.col("lsn") < F.col("d_lsn")))
-    created = (before.groupBy("table_name", "key_value", "d_lsn", "d_ts")
-               .agg(F.min_by(F.struct("lsn", "ts_ms"), F.when(F.col("op").isin("c", "r"), F.col("lsn"))).alias("cr"),
-                    F.max(F.when(F.col("op") == "u", F.col("lsn"))).alias("_last_u")))
-    # An update lies between creation and delete exactly when the last update
-    # before the delete comes after the creation.
-    was_updated = F.col("_last_u").isNotNull() & (F.col("cr").isNull() | (F.col("_last_u") > F.col("cr.lsn")))
-    return created.select(
-        "table_name", "key_value", F.col("d_lsn").alias("lsn"),
+    keys = ["table_name", "key_value"]
+    deletes = v.where(F.col("op") == "d").select(*keys, F.col("lsn").alias("d_lsn"), F.col("ts_ms").alias("d_ts"))
+    first_cr = (v.where(F.col("op").isin("c", "r")).groupBy(*keys)
+                .agg(F.min_by(F.struct("lsn", "ts_ms"), "lsn").alias("cr")))
+    first_u = (v.where(F.col("op") == "u").select(*keys, "lsn").join(first_cr, keys)
+               .where(F.col("lsn") > F.col("cr.lsn")).groupBy(*keys).agg(F.min("lsn").alias("u_lsn")))
+    any_u = v.where(F.col("op") == "u").groupBy(*keys).agg(F.min("lsn").alias("first_any_u"))
+    j = (deletes.join(first_cr, keys, "left").join(first_u, keys, "left").join(any_u, keys, "left")
+         .withColumn("cr", F.when(F.col("cr.lsn") < F.col("d_lsn"), F.col("cr"))))
+    was_updated = F.when(F.col("cr").isNotNull(), F.coalesce(F.col("u_lsn") < F.col("d_lsn"), F.lit(False))) \
+        .otherwise(F.coalesce(F.col("first_any_u") < F.col("d_lsn"), F.lit(False)))
+    return j.select(
+        *keys, F.col("d_lsn").alias("lsn"),
         F.timestamp_millis("d_ts").alias("deleted_at"),
         F.timestamp_millis(F.col("cr.ts_ms")).alias("created_at"),
         was_updated.alias("was_updated"))

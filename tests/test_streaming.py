@@ -139,3 +139,31 @@ def test_transitions_stream_equals_batch_walk(spark):
     got = transitions.read_transitions(spark, f"{work}/state")
     assert_same_rows(got.collect(), order_state_transitions(change_events(log)).collect())
     assert got.count() == 6
+
+
+def test_latest_start_skips_existing_and_keeps_its_start_on_restart(spark, made_up):
+    work = tempfile.mkdtemp(prefix="latest-")
+    src, lake, ckpt = f"{work}/src", f"{work}/lake", f"{work}/ckpt"
+    old = made_up.where(F.col("offset") % 3 == 0)
+    _write_files(old, src, 2)
+    snapshot = spark.read.parquet(src)
+    starts = ingest.start_positions_latest(spark, snapshot, ckpt)
+    ingest.start_ingest_stream(_stream(spark, src), lake, ckpt, "2026-01-15", DRAIN, start_positions=starts).awaitTermination()
+    assert ingest.read_lake(spark, lake).count() == 0
+    newer = made_up.join(old.select("topic", "partition").distinct(), ["topic", "partition"]).join(
+        starts, ["topic", "partition"]).where(F.col("offset") > F.col("end_offset")).drop("end_offset")
+    _write_files(newer, src, 2, seed=9)
+    again = ingest.start_positions_latest(spark, spark.read.parquet(src), ckpt)
+    assert sorted(again.collect()) == sorted(starts.collect())
+    ingest.start_ingest_stream(_stream(spark, src), lake, ckpt, "2026-01-15", DRAIN, start_positions=again).awaitTermination()
+    landed = ingest.read_lake(spark, lake).select("topic", "partition", "offset")
+    expected = (classify_messages(newer).where(F.col("outcome") == LANDED).select("topic", "partition", "offset"))
+    assert_same_rows(landed.collect(), expected.collect())
+
+
+def test_tap_shows_kept_records_of_unknown_tables(spark, made_up):
+    from orderlake.operators.envelope import tap_rows
+    odd = spark.createDataFrame([(None, b'{"payload": {"op": "c", "after": {"x": 1}, "source": {"table": "other"}}}',
+                                  "data_lake.public.bronze_orders_raw", 0, 1, None, 0)], made_up.schema)
+    rows = tap_rows(classify_messages(odd.unionByName(made_up.limit(5)))).collect()
+    assert any(json.loads(r.record).get("table_name") == "other" for r in rows)
