@@ -79,6 +79,11 @@ def backdated_orders(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.backdated_orders(_events(spark, root))
 
 
+def payment_settlement_times(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from a payment's first PENDING version to its first PAID version, per business day and method."""
+    return lifecycle.payment_settlement_times(_events(spark, root))
+
+
 def change_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Message counts per topic, UTC hour and change type."""
     return monitoring.change_volume_hourly(read_change_log(spark, root))
