@@ -38,10 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Only a local-mode session without one gets a fresh folder of its own; on a
     cluster a machine-local folder would be lost with its executor, so the
-    setting is required there.
+    setting is required there. The folder is set once per session (Spark adds
+    a sub-folder of its own every time it is set).
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example an object-store path)")
