@@ -182,6 +182,65 @@ SELECT topic, partition, count(*) AS messages, CAST(COALESCE(sum(octet_length(va
 FROM change_log GROUP BY topic, partition"""
 
 
+# Messages as text, kept only when the value is one UTF-8 JSON object with an object payload.
+_PARSED_LOG = """
+WITH m AS (SELECT topic, partition, "offset", "timestamp" AS ts, value, try(decode(value)) AS t FROM change_log),
+p AS (SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+                      AND json_type(t, '$.payload') = 'OBJECT' THEN t END AS s FROM m)
+"""
+
+_JSON_INT = "CASE WHEN json_type(s, '{path}') IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(s, '{path}') AS BIGINT) END"
+
+
+def _nearest_rank(values: str, p: float) -> str:
+    return f"list_sort(list({values}))[CAST(greatest(1, ceil({p} * count({values}))) AS INT)]"
+
+
+CHANGE_VOLUME_HOURLY_SQL = _PARSED_LOG + """
+SELECT topic, date_trunc('hour', ts) AS hour,
+       CASE WHEN s IS NOT NULL AND json_type(s, '$.payload.op') = 'VARCHAR' THEN json_extract_string(s, '$.payload.op') END AS op,
+       count(*) AS messages
+FROM p GROUP BY 1, 2, 3"""
+
+INGESTION_LAG_STATS_SQL = _PARSED_LOG + f"""
+, l AS (SELECT topic, CAST(ts AS DATE) AS day, epoch_ms(ts) - {_JSON_INT.format(path="$.payload.source.ts_ms")} AS lag_ms
+        FROM p WHERE s IS NOT NULL AND topic LIKE 'data_lake.public.%')
+SELECT topic, day, count(*) AS messages, min(lag_ms) AS min_lag_ms, max(lag_ms) AS max_lag_ms, avg(lag_ms) AS avg_lag_ms,
+       {_nearest_rank("lag_ms", 0.5)} AS p50_lag_ms, {_nearest_rank("lag_ms", 0.95)} AS p95_lag_ms
+FROM l WHERE lag_ms IS NOT NULL GROUP BY topic, day"""
+
+DUPLICATE_MESSAGES_SQL = f"""
+WITH m AS (SELECT topic, value, "timestamp" AS ts, try(decode(value)) AS s FROM change_log),
+v AS (SELECT topic, value, ts, {_JSON_INT.format(path="$.payload.source.lsn")} AS lsn FROM m
+      WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT')
+SELECT topic, lsn, count(*) AS copies, count(DISTINCT value) AS distinct_values, min(ts) AS first_seen,
+       max(ts) AS last_seen
+FROM v WHERE lsn IS NOT NULL GROUP BY topic, lsn HAVING count(*) > 1"""
+
+_LAKE_TOPICS = ", ".join(f"'data_lake.public.{t}'" for t in (
+    "bronze_customer_raw", "bronze_product_raw", "bronze_shipping_raw", "bronze_payments_raw", "bronze_orders_raw"))
+_TABLES = _LAKE_TOPICS.replace("data_lake.public.", "")
+
+REJECT_SUMMARY_SQL = f"""
+WITH m AS (SELECT topic, try(decode(value)) AS t FROM change_log),
+j AS (SELECT topic, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS s FROM m),
+o AS (SELECT topic, CASE
+  WHEN topic NOT IN ({_LAKE_TOPICS}) THEN 'other_topic'
+  WHEN s IS NULL THEN 'rejected_malformed_json'
+  WHEN json_type(s, '$.payload') IS DISTINCT FROM 'OBJECT' OR len(json_keys(s, '$.payload')) = 0
+    THEN 'filtered_no_payload'
+  WHEN json_type(s, '$.payload.op') IS DISTINCT FROM 'VARCHAR'
+    OR json_extract_string(s, '$.payload.op') NOT IN ('c', 'u', 'r')
+    OR json_type(s, '$.payload.after') IS DISTINCT FROM 'OBJECT' OR len(json_keys(s, '$.payload.after')) = 0
+    THEN 'filtered_not_upsert'
+  WHEN json_type(s, '$.payload.after.date') IS NOT NULL
+    AND ({_bdate("json_extract_string(s, '$.payload.after.date')")}) IS NULL THEN 'rejected_bad_date'
+  WHEN json_type(s, '$.payload.source') IS DISTINCT FROM 'OBJECT' THEN 'rejected_no_source'
+  WHEN json_extract_string(s, '$.payload.source.table') IN ({_TABLES}) THEN 'landed'
+  ELSE 'unrouted' END AS outcome FROM j)
+SELECT topic, outcome, count(*) AS messages FROM o GROUP BY topic, outcome"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -203,4 +262,8 @@ def reference_sql() -> dict[str, str]:
         "route_matrix": ROUTE_MATRIX_SQL,
         "verify_row_hashes": VERIFY_ROW_HASHES_SQL,
         "partition_load": PARTITION_LOAD_SQL,
+        "change_volume_hourly": CHANGE_VOLUME_HOURLY_SQL,
+        "ingestion_lag_stats": INGESTION_LAG_STATS_SQL,
+        "duplicate_messages": DUPLICATE_MESSAGES_SQL,
+        "reject_summary": REJECT_SUMMARY_SQL,
     }
