@@ -61,14 +61,18 @@ def key_field_of_table(table: Column) -> Column:
 
 def classify_messages(log: DataFrame, ingest_date: Column | None = None, backfill_day: str | None = None,
                       offset_hours: int = BUSINESS_OFFSET_HOURS,
-                      lake_topics: Sequence[str] | None = LAKE_TOPICS) -> DataFrame:
+                      lake_topics: Sequence[str] | None = LAKE_TOPICS,
+                      accept_bare_envelopes: bool = False) -> DataFrame:
     """Every message with its `outcome`, and for kept ones `entity` and `record`.
 
     `ingest_date` is a date column stamped as `_ingest_date` (default: the
     business date of the processing time, evaluated per micro-batch on a
     stream). `backfill_day` (YYYY-MM-DD) turns on the one-day filter and also
     becomes the ingest date. Messages on topics outside `lake_topics` get
-    outcome `other_topic`; pass None to classify every topic.
+    outcome `other_topic`; pass None to classify every topic. With
+    `accept_bare_envelopes`, a message without a `payload` wrapper whose top
+    level carries `op` is read as its own payload (connectors configured for
+    schemaless JSON send that shape).
 
     Output columns: the log's columns, then `outcome`, `entity`, `ingest_date`
     (date), `record` (map<string,variant>), `image` (the row image with its
@@ -81,6 +85,11 @@ def classify_messages(log: DataFrame, ingest_date: Column | None = None, backfil
     elif ingest_date is None:
         ingest_date = business_day_of_instant(F.current_timestamp(), offset_hours)
     df = with_parsed_object(log, "value", "msg")
+    if accept_bare_envelopes:
+        bare = (F.try_variant_get("msg", "$.payload", "variant").isNull()
+                & F.try_variant_get("msg", "$.op", "variant").isNotNull())
+        wrapped = F.to_variant_object(F.create_map(F.lit("payload"), F.col("msg")))
+        df = df.withColumn("msg", F.when(bare, wrapped).otherwise(F.col("msg")))
     msg = F.col("msg")
     payload = F.try_variant_get(msg, "$.payload", "map<string,variant>")
     op = F.try_variant_get(msg, "$.payload.op", "string")

@@ -116,3 +116,10 @@ def test_plan_parses_once_without_python_or_shuffle(log):
     assert plan.count("parseJson(") == 1
     assert "PythonUDF" not in plan and "EvalPython" not in plan
     assert "Exchange" not in plan
+
+
+def test_bare_envelopes_only_on_request(spark, log):
+    got = _by_offset(classify_messages(log, ingest_date=F.lit("2026-01-15").cast("date"), accept_bare_envelopes=True))
+    assert got[8]["outcome"] == "landed"
+    assert got[7]["outcome"] == "filtered_no_payload" and got[1]["outcome"] == "landed"
+    assert _by_offset(classify_messages(log))[8]["outcome"] == "filtered_no_payload"
