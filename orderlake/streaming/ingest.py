@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from orderlake.config import IngestConfig
 from orderlake.functions.dates import BUSINESS_OFFSET_HOURS
 from orderlake.operators.envelope import classify_messages, lake_rows, tap_rows
-from orderlake.schemas import ENTITIES
+from orderlake.schemas import ENTITIES, LAKE_TOPICS
 from orderlake.sources.change_log import after_positions, log_end_positions, positions_from_instant
 
 LAKE_LINE_SCHEMA = T.StructType([
@@ -70,7 +71,9 @@ def start_positions_latest(spark: SparkSession, log_snapshot: DataFrame, checkpo
 
 def start_ingest_stream(log_stream: DataFrame, lake_path: str, checkpoint: str, ingest_date: str | None = None,
                         trigger: dict | None = None, start_positions: DataFrame | None = None,
-                        query_name: str | None = None, offset_hours: int = BUSINESS_OFFSET_HOURS) -> StreamingQuery:
+                        query_name: str | None = None, offset_hours: int = BUSINESS_OFFSET_HOURS,
+                        lake_topics: tuple[str, ...] = LAKE_TOPICS,
+                        accept_bare_envelopes: bool = False) -> StreamingQuery:
     """Start the continuous landing job.
 
     `log_stream` is the five topics as one stream (Kafka or a file stream).
@@ -87,7 +90,8 @@ def start_ingest_stream(log_stream: DataFrame, lake_path: str, checkpoint: str,
         stream = (stream.join(F.broadcast(starts), ["topic", "partition"], "left")
                   .where(F.col("_start").isNull() | (F.col("offset") > F.col("_start"))).drop("_start"))
     day = F.lit(ingest_date).cast("date") if ingest_date else None
-    rows = lake_rows(classify_messages(stream, ingest_date=day, offset_hours=offset_hours))
+    rows = lake_rows(classify_messages(stream, ingest_date=day, offset_hours=offset_hours, lake_topics=lake_topics,
+                                       accept_bare_envelopes=accept_bare_envelopes))
     writer = (rows.writeStream.format("json").outputMode("append")
               .partitionBy("entity", "ingest_date")
               .option("path", lake_path).option("checkpointLocation", checkpoint)
@@ -97,6 +101,25 @@ def start_ingest_stream(log_stream: DataFrame, lake_path: str, checkpoint: str,
     return writer.start()
 
 
+def start_from_config(log_stream: DataFrame, lake_path: str, checkpoint: str, config: IngestConfig,
+                      start_positions: DataFrame | None = None) -> StreamingQuery:
+    """Start the continuous landing job with validated parameters (normal mode)."""
+    if config.mode != "normal":
+        raise ValueError("a backfill is a bounded batch run: use backfill_from_config")
+    return start_ingest_stream(log_stream.where(F.col("topic").isin(list(config.topics))), lake_path, checkpoint,
+                               config.ingest_date, config.trigger, start_positions,
+                               offset_hours=config.offset_hours, lake_topics=config.topics,
+                               accept_bare_envelopes=config.accept_bare_envelopes)
+
+
+def backfill_from_config(log: DataFrame, lake_path: str, config: IngestConfig) -> None:
+    """Run the one-day backfill described by a validated config."""
+    if config.mode != "backfill":
+        raise ValueError("the config is not a backfill")
+    backfill_day(log.where(F.col("topic").isin(list(config.topics))), lake_path, config.backfill_day,
+                 config.backfill_hour, config.offset_hours)
+
+
 def start_console_tap(log_stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Optional second query printing every kept record before routing, unknown tables included."""
     return (tap_rows(classify_messages(log_stream)).writeStream.format("console")
