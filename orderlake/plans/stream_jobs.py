@@ -94,7 +94,7 @@ def sales_by_time_window_stream(spark: SparkSession, root: str) -> DataFrame:
     q = running.start_complete_to_parquet(running.hourly_sales_stream(_log_stream(spark, root)),
                                           f"{work}/out", f"{work}/checkpoint", DRAIN)
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    return running.read_complete_result(spark, f"{work}/out")
 
 
 def dedupe_replayed_rows_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -36,7 +36,7 @@ STATE_COLUMNS = ("table_name", "key_value", "lsn", "op", "row", "timestamp", "pa
 View = Callable[[SparkSession, DataFrame], DataFrame]
 
 
-def _latest_committed(spark: SparkSession, root: str, name: str) -> int | None:
+def latest_committed(spark: SparkSession, root: str, name: str) -> int | None:
     try:
         r = spark.read.parquet(f"{root}/commits/{name}").agg(F.max("batch_id")).first()[0]
     except Exception:
@@ -44,27 +44,27 @@ def _latest_committed(spark: SparkSession, root: str, name: str) -> int | None:
     return r
 
 
-def _version_path(root: str, name: str, batch_id: int) -> str:
+def version_path(root: str, name: str, batch_id: int) -> str:
     return f"{root}/{name}/v={batch_id:012d}"
 
 
-def _commit(spark: SparkSession, root: str, name: str, batch_id: int) -> None:
+def commit_version(spark: SparkSession, root: str, name: str, batch_id: int) -> None:
     spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("append") \
         .parquet(f"{root}/commits/{name}")
 
 
 def read_state(spark: SparkSession, root: str, live_only: bool = True) -> DataFrame | None:
     """The committed current tables (all entities), or None before the first commit."""
-    v = _latest_committed(spark, root, "state")
+    v = latest_committed(spark, root, "state")
     if v is None:
         return None
-    df = spark.read.parquet(_version_path(root, "state", v))
+    df = spark.read.parquet(version_path(root, "state", v))
     return df.where(F.col("op") != "d") if live_only else df
 
 
 def read_view(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    v = _latest_committed(spark, root, f"view_{name}")
-    return None if v is None else spark.read.parquet(_version_path(root, f"view_{name}", v))
+    v = latest_committed(spark, root, f"view_{name}")
+    return None if v is None else spark.read.parquet(version_path(root, f"view_{name}", v))
 
 
 class CurrentStateMerge:
@@ -79,23 +79,23 @@ class CurrentStateMerge:
         newest = last_version_per_key(change_events(batch)).select(
             "table_name", "key_value", "lsn", "op", F.to_json("after").alias("row"),
             "timestamp", "partition", "offset")
-        done = _latest_committed(spark, self.root, "state")
+        done = latest_committed(spark, self.root, "state")
         if done is not None and done >= batch_id:
             return
         if done is not None:
-            prev = spark.read.parquet(_version_path(self.root, "state", done)).select(*STATE_COLUMNS)
+            prev = spark.read.parquet(version_path(self.root, "state", done)).select(*STATE_COLUMNS)
             newest = prev.unionByName(newest)
         order = F.struct("lsn", "timestamp", "partition", "offset")
         rest = [c for c in STATE_COLUMNS if c not in ("table_name", "key_value")]
         merged = (newest.groupBy("table_name", "key_value")
                   .agg(F.max_by(F.struct(*rest), order).alias("s")).select("table_name", "key_value", "s.*"))
-        merged.write.mode("overwrite").partitionBy("table_name").parquet(_version_path(self.root, "state", batch_id))
-        live = spark.read.parquet(_version_path(self.root, "state", batch_id)).where(F.col("op") != "d")
+        merged.write.mode("overwrite").partitionBy("table_name").parquet(version_path(self.root, "state", batch_id))
+        live = spark.read.parquet(version_path(self.root, "state", batch_id)).where(F.col("op") != "d")
         for name, view in self.views.items():
-            view(spark, live).write.mode("overwrite").parquet(_version_path(self.root, f"view_{name}", batch_id))
-            _commit(spark, self.root, f"view_{name}", batch_id)
+            view(spark, live).write.mode("overwrite").parquet(version_path(self.root, f"view_{name}", batch_id))
+            commit_version(spark, self.root, f"view_{name}", batch_id)
         # The state commit comes last: a batch counts as done only when all its outputs are written.
-        _commit(spark, self.root, "state", batch_id)
+        commit_version(spark, self.root, "state", batch_id)
 
 
 def start_current_state(log_stream: DataFrame, root: str, checkpoint: str, views: dict[str, View] | None = None,

@@ -11,6 +11,7 @@ from orderlake.functions.text import integer_text
 from orderlake.operators.envelope import LANDED, classify_messages
 from orderlake.operators.events import change_events
 from orderlake.schemas import ORDERS
+from orderlake.streaming.current_state import commit_version, latest_committed, version_path
 
 
 def _order_fields(live_state: DataFrame) -> DataFrame:
@@ -107,9 +108,20 @@ def start_to_parquet(stream: DataFrame, path: str, checkpoint: str, trigger: dic
 
 def start_complete_to_parquet(stream: DataFrame, path: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Run an aggregation in complete mode, replacing a Parquet folder with the full result each batch."""
+    """Run an aggregation in complete mode, writing the full result of each batch as a new version under `path`.
+
+    Each batch writes `<path>/result/v=<batch>` and then records the batch in
+    `<path>/commits/result`; `read_complete_result` returns the latest
+    committed version, so a reader never sees a half-written result.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(version_path(path, "result", batch_id))
+        commit_version(batch.sparkSession, path, "result", batch_id)
     return (stream.writeStream.outputMode("complete").foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
+
+
+def read_complete_result(spark: SparkSession, path: str) -> DataFrame | None:
+    v = latest_committed(spark, path, "result")
+    return None if v is None else spark.read.parquet(version_path(path, "result", v))

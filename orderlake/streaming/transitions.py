@@ -29,7 +29,7 @@ from orderlake.operators.events import change_events, versions
 from orderlake.operators.lifecycle import (COMPACT_COLUMNS, compact_versions, stage_points_of_versions,
                                            transitions_of_points)
 from orderlake.schemas import ORDERS, PAYMENTS, SHIPPING
-from orderlake.streaming.current_state import _commit, _latest_committed
+from orderlake.streaming.current_state import commit_version, latest_committed
 
 TRANSITION_COLUMNS = ("order_id", "from_stage", "to_stage", "at", "seconds", "valid")
 
@@ -75,7 +75,7 @@ class TransitionsMerge:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = _latest_committed(spark, self.root, "transitions")
+        done = latest_committed(spark, self.root, "transitions")
         if done is not None and done >= batch_id:
             return
         new = compact_versions(versions(change_events(batch))).select(*COMPACT_COLUMNS)
@@ -93,12 +93,12 @@ class TransitionsMerge:
                                 F.lit(True).alias("_marker"))
         out = rows.unionByName(markers)
         out.write.mode("overwrite").parquet(f"{self.root}/transitions/batch={batch_id}")
-        _commit(spark, self.root, "transitions", batch_id)
+        commit_version(spark, self.root, "transitions", batch_id)
 
 
 def read_transitions(spark: SparkSession, root: str) -> DataFrame | None:
     """Current stage changes: per order, the set written by the latest committed batch that affected it."""
-    upto = _latest_committed(spark, root, "transitions")
+    upto = latest_committed(spark, root, "transitions")
     sets = _committed_part(spark, root, "transitions", upto)
     if sets is None:
         return None

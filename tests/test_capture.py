@@ -18,6 +18,7 @@ def _rows(spark, rows):
 
 
 def test_diff_then_apply_gives_new_version(spark):
+    # Made-up product rows: a repeated row, a null category and a null key.
     old = _rows(spark, [("P1", "d", "A", "Books", "b", "10"), ("P2", "d", "B", "Food", "b", "20"),
                         ("P2", "d", "B", "Food", "b", "20"), ("P3", "d", "C", None, "b", "30"),
                         (None, "d", "Z", "Food", "b", "1")])

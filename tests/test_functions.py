@@ -51,6 +51,7 @@ def test_row_hash_vectors(spark):
     assert three == "23028140493afc883cc3070aa3b8d338b1b2309050ec070337859270481949c8"
 
 
+# Made-up message values for the tests, several deliberately corrupted.
 PARSE = [
     (b'{"a":1}', True), (b'  {"a":1}\n', True), (b'{\n "a": 1\n}', True), (b'{"a":1} trailing', False),
     (b'{"a":1}{"b":2}', False), (b'{"a":1},{"b":2}', False), (b'[1]', False), (b'"x"', False), (b'{bad', False),

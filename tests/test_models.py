@@ -11,6 +11,7 @@ from orderlake.operators.prediction import holdout_auc, predict_payment_completi
 
 
 def _series(days, start=dt.date(2026, 1, 1)):
+    """A made-up daily GMV series: linear trend plus a weekend lift."""
     out = []
     for i in range(days):
         d = start + dt.timedelta(days=i)
@@ -38,6 +39,7 @@ def test_anomaly_flags(spark):
 
 
 def test_payment_model_learns_a_signal(spark):
+    # Made-up payments whose outcome depends on the method.
     rnd = random.Random(4)
     base = dt.datetime(2026, 3, 1)
     rows = []
