@@ -48,6 +48,11 @@ def ingest_stream(spark: SparkSession, root: str, ingest_date: str | None = None
     return ingest.read_lake(spark, run_ingest(spark, root, ingest_date))
 
 
+def lake_rejects(spark: SparkSession, root: str, ingest_date: str | None = None) -> DataFrame:
+    """Land the log, then read back the rejected messages with their reason and raw value, for replay."""
+    return ingest.read_rejects(spark, run_ingest(spark, root, ingest_date))
+
+
 def backfill_day(spark: SparkSession, root: str, day: str = "2026-02-15", hour: int = 0) -> DataFrame:
     """Replay one business day into a backfill lake root and return that day's landed records."""
     ingest.validate_day(day)

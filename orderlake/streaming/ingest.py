@@ -134,6 +134,26 @@ def read_lake(spark: SparkSession, lake_path: str, entities: tuple[str, ...] = t
             .select("topic", "partition", "offset", "entity", "ingest_date", "record"))
 
 
+REJECT_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("record", T.StructType([T.StructField("reason", T.StringType()),
+                                          T.StructField("timestamp", T.StringType()),
+                                          T.StructField("value_base64", T.StringType())])),
+    T.StructField("entity", T.StringType()), T.StructField("ingest_date", T.DateType()),
+])
+
+
+def read_rejects(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Rejected messages landed in a lake root, with the reason and the raw value (text when valid UTF-8)."""
+    raw = F.unbase64(F.col("record.value_base64"))
+    text = raw.cast("string")
+    return (spark.read.schema(REJECT_SCHEMA).json(lake_path).where(F.col("entity") == "rejects")
+            .select("topic", "partition", "offset", "ingest_date", F.col("record.reason").alias("reason"),
+                    F.to_timestamp(F.col("record.timestamp")).alias("timestamp"),
+                    F.when(F.is_valid_utf8(text), text).alias("value_text"), raw.alias("value")))
+
+
 def backfill_start_instant(day: str, hour: int = 0, offset_hours: int = BUSINESS_OFFSET_HOURS) -> dt.datetime:
     """UTC instant of `day hour:00` in the business zone."""
     d = validate_day(day)

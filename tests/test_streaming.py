@@ -167,3 +167,19 @@ def test_tap_shows_kept_records_of_unknown_tables(spark, made_up):
                                   "data_lake.public.bronze_orders_raw", 0, 1, None, 0)], made_up.schema)
     rows = tap_rows(classify_messages(odd.unionByName(made_up.limit(5)))).collect()
     assert any(json.loads(r.record).get("table_name") == "other" for r in rows)
+
+
+def test_rejects_read_back_with_reason_and_raw_value(spark):
+    from orderlake.schemas import CHANGE_LOG_SCHEMA
+    # Made-up damaged messages.
+    rows = [(None, b"{bad", "data_lake.public.bronze_orders_raw", 0, 1, None, 0),
+            (None, b"\xff\xfe{}", "data_lake.public.bronze_orders_raw", 0, 2, None, 0),
+            (None, b'{"payload": {"op": "c", "after": {"order_id": "O1"}}}', "data_lake.public.bronze_orders_raw",
+             0, 3, None, 0)]
+    log = spark.createDataFrame(rows, CHANGE_LOG_SCHEMA).withColumn("timestamp", F.current_timestamp())
+    lake = tempfile.mkdtemp(prefix="rejects-") + "/lake"
+    ingest.backfill_day(log, lake, "2020-01-01")
+    got = {r.offset: r for r in ingest.read_rejects(spark, lake).collect()}
+    assert got[1].reason == "malformed_json" and got[1].value_text == "{bad"
+    assert got[2].value == bytearray(b"\xff\xfe{}") and got[2].value_text is None
+    assert got[3].reason == "no_source"
