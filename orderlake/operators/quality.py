@@ -14,6 +14,7 @@ from orderlake.functions.text import integer_text
 from orderlake.operators.events import last_version_per_key
 from orderlake.operators.orders import current_rows
 from orderlake.schemas import ENTITIES
+from orderlake.session import checkpoint_root
 
 TEXT_TYPES = ("string", "varchar", "char")
 ORDERS_TABLE = ENTITIES["orders"].table
@@ -134,7 +135,10 @@ def check_order_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reconcile_log_with_source(events: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Keys per table whose rebuilt log state equals, differs from, or is missing in the source."""
-    last = last_version_per_key(events).where(F.col("op") != "d")
+    checkpoint_root(events.sparkSession)
+    # The rebuilt state is compared table by table: materialise it once instead of re-parsing the log per table.
+    last = last_version_per_key(events).where(F.col("op") != "d").select(
+        "table_name", "key_value", "after").checkpoint(eager=True)
     out = None
     for entity, df in tables.items():
         e = ENTITIES[entity]

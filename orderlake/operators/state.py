@@ -15,6 +15,7 @@ from orderlake.operators.events import last_version_per_key, versions
 from orderlake.operators.ranking import top_k_per_group
 from orderlake.operators.sequence import with_neighbor
 from orderlake.schemas import AUDIT_COLUMNS, BY_TABLE, PRODUCT
+from orderlake.session import checkpoint_root
 
 UPSERTS = ("c", "u", "r")
 
@@ -89,7 +90,9 @@ def delete_audit(events: DataFrame) -> DataFrame:
     are per-key aggregates joined to the deletes, so the work stays linear
     however often a hot key is deleted.
     """
-    v = versions(events)
+    checkpoint_root(events.sparkSession)
+    # Four aggregates read the versions: materialise their narrow projection once.
+    v = versions(events).select("table_name", "key_value", "lsn", "ts_ms", "op").checkpoint(eager=True)
     keys = ["table_name", "key_value"]
     deletes = v.where(F.col("op") == "d").select(*keys, F.col("lsn").alias("d_lsn"), F.col("ts_ms").alias("d_ts"))
     first_cr = (v.where(F.col("op").isin("c", "r")).groupBy(*keys)
