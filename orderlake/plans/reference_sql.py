@@ -154,6 +154,20 @@ SELECT pick_up, delivery, count(*) AS shipments, CAST(sum({_int("shipping_cost")
        avg({_int("shipping_cost")}) AS avg_cost
 FROM s GROUP BY pick_up, delivery"""
 
+PENDING_PAYMENT_AGING_SQL = f"""
+WITH pay AS ({_current("bronze_payments_raw", "payment_id", _PAY_REST)}),
+t AS (SELECT max(_ingestion_time) AS t FROM pay),
+a AS (SELECT payment_method, {_int("amount")} AS amount, (SELECT t FROM t) - _ingestion_time AS age
+      FROM pay WHERE payment_status = 'PENDING' AND _ingestion_time IS NOT NULL)
+SELECT payment_method, CASE WHEN age < INTERVAL 1 HOUR THEN 'under_1h' WHEN age < INTERVAL 24 HOUR THEN '1h_24h'
+       WHEN age < INTERVAL 7 DAY THEN '1d_7d' ELSE 'over_7d' END AS age_bucket,
+       count(*) AS payments, CAST(sum(amount) AS BIGINT) AS amount
+FROM a GROUP BY 1, 2"""
+
+SALES_BY_TIME_WINDOW_SQL = ENRICHED_CTE + f"""
+SELECT date_trunc('hour', _ingestion_time) AS window_start, date_trunc('hour', _ingestion_time) + INTERVAL 1 HOUR AS window_end,
+       {_SALES} FROM enriched WHERE _ingestion_time IS NOT NULL GROUP BY 1, 2"""
+
 _HASH_ROW = "lower(sha256(concat_ws('|', {cols})))"
 
 
@@ -260,6 +274,8 @@ def reference_sql() -> dict[str, str]:
         "cohort_retention": COHORT_RETENTION_SQL,
         "payment_method_mix": PAYMENT_METHOD_MIX_SQL,
         "route_matrix": ROUTE_MATRIX_SQL,
+        "pending_payment_aging": PENDING_PAYMENT_AGING_SQL,
+        "sales_by_time_window": SALES_BY_TIME_WINDOW_SQL,
         "verify_row_hashes": VERIFY_ROW_HASHES_SQL,
         "partition_load": PARTITION_LOAD_SQL,
         "change_volume_hourly": CHANGE_VOLUME_HOURLY_SQL,
