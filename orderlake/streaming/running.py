@@ -65,7 +65,15 @@ def hourly_sales_stream(log_stream: DataFrame, lateness: str = "1 day", size: st
 
 
 def replay_free_events_stream(log_stream: DataFrame, horizon: str = "24 hours") -> DataFrame:
-    """Change events with redelivered and replayed copies removed within `horizon` of append time."""
+    """Change events with redelivered and replayed copies removed within `horizon` of append time.
+
+    The deduplication state holds each version for `horizon` of append time
+    (the watermark), so a copy appended later than that may pass again. As
+    with every watermarked stateful operator, a row whose append time is
+    already older than the watermark when it arrives is dropped; reading the
+    log in append order, that only happens to a partition lagging the others
+    by more than the horizon.
+    """
     ev = change_events(log_stream).withWatermark("timestamp", horizon)
     return (ev.dropDuplicatesWithinWatermark(["table_name", "lsn"])
             .select("table_name", "lsn", "key_value", "op"))

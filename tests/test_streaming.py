@@ -102,9 +102,20 @@ def test_current_state_equals_batch_latest_state(spark, made_up):
                      .collect(), want.collect())
 
 
+def _write_in_append_order(log, folder, parts):
+    """Files holding consecutive append-time ranges, written oldest first, as a log is read."""
+    lo, hi = log.agg(F.min("timestamp"), F.max("timestamp")).first()
+    width = (hi - lo) / parts
+    for i in range(parts):
+        start, end = lo + width * i, lo + width * (i + 1)
+        part = log.where((F.col("timestamp") >= F.lit(start)) &
+                         ((F.col("timestamp") < F.lit(end)) if i < parts - 1 else F.lit(True)))
+        part.coalesce(1).write.mode("append").parquet(folder)
+
+
 def test_replay_free_stream_keeps_one_row_per_version(spark, made_up):
     work = tempfile.mkdtemp(prefix="dedupe-")
-    _write_files(made_up, f"{work}/src", 3)
+    _write_in_append_order(made_up, f"{work}/src", 3)
     q = running.start_to_parquet(running.replay_free_events_stream(_stream(spark, f"{work}/src")),
                                  f"{work}/out", f"{work}/ckpt", DRAIN)
     q.awaitTermination()
