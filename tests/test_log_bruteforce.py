@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
-from orderlake.plans import log_reports
+from orderlake.plans import log_reports, quality_jobs
 
 TABLES = {"bronze_customer_raw": "customer_id", "bronze_product_raw": "product_id",
           "bronze_shipping_raw": "shipping_id", "bronze_payments_raw": "payment_id", "bronze_orders_raw": "order_id"}
@@ -108,3 +108,81 @@ def test_latest_row_state_matches_message_walk(spark, sf001, log):
     assert got.keys() == expected.keys()
     diffs = [k for k in got if got[k] != expected[k]]
     assert not diffs, diffs[:3]
+
+
+def _versions(log):
+    """(table, lsn) → (order, key, op, after, timestamp) of the last-appended copy, from the message walk."""
+    best = {}
+    for r in log.itertuples():
+        if r.topic not in TOPICS:
+            continue
+        j = parse(r.value)
+        p = j.get("payload") if j else None
+        if not isinstance(p, dict) or p.get("op") not in ("c", "u", "r", "d"):
+            continue
+        src = p.get("source")
+        table = src.get("table") if isinstance(src, dict) else None
+        if table not in TABLES:
+            continue
+        img = p.get("after") if p["op"] != "d" else p.get("before")
+        if not isinstance(img, dict) or (p["op"] != "d" and not img):
+            continue
+        key, lsn = img.get(TABLES[table]), src.get("lsn")
+        if key is None or not isinstance(lsn, int):
+            continue
+        order = (r.timestamp, r.partition, r.offset)
+        if (table, lsn) not in best or order > best[(table, lsn)][0]:
+            best[(table, lsn)] = (order, str(key), p["op"], p.get("after"), r.timestamp)
+    return best
+
+
+DECLARED = {
+    "bronze_customer_raw": ["customer_id", "date", "full_name", "name_id", "place_of_birth", "date_of_birth", "gender",
+                            "email", "phone", "address", "city", "postal_code", "registration"],
+    "bronze_product_raw": ["product_id", "date", "product_name", "category", "brand", "base_price"],
+    "bronze_shipping_raw": ["shipping_id", "date", "courier", "pick_up", "delivery", "shipping_status", "shipping_cost"],
+    "bronze_payments_raw": ["payment_id", "date", "order_id", "payment_method", "payment_status", "amount"],
+    "bronze_orders_raw": ["order_id", "date", "customer_id", "shipping_id", "payment_id", "product_id", "quantity",
+                          "item_price", "subtotal", "discount", "total_amount"],
+}
+AUDIT = ["_op_type", "_is_deleted", "_source_system", "_topic_name", "_ingestion_time", "_load_date", "_row_hash"]
+
+
+def test_schema_drift_matches_message_walk(spark, sf001, log):
+    agg = {}
+    for (table, _), (_, _, op, after, ts) in _versions(log).items():
+        if op == "d":
+            continue
+        declared = set(AUDIT + DECLARED[table])
+        for field, kind in [(f, "extra") for f in after if f not in declared] + \
+                           [(f, "missing") for f in declared if f not in after]:
+            n, lo, hi = agg.get((table, field, kind), (0, ts, ts))
+            agg[(table, field, kind)] = (n + 1, min(lo, ts), max(hi, ts))
+    got = {(r.table_name, r.field, r.kind): r.messages for r in log_reports.schema_drift(spark, sf001).collect()}
+    assert got == {k: v[0] for k, v in agg.items()}
+    assert ("bronze_orders_raw", "voucher_code", "extra") in got
+
+
+def test_reconcile_matches_walk_and_source(spark, sf001, log):
+    last = {}
+    for (table, lsn), (_, key, op, after, _) in _versions(log).items():
+        if (table, key) not in last or lsn > last[(table, key)][0]:
+            last[(table, key)] = (lsn, op, after)
+    expected = Counter()
+    for table, cols in DECLARED.items():
+        src = pd.read_parquet(f"{sf001}/{table}.parquet")
+        src = src[src[cols[0]].notna()]
+        src = src.sort_values(["_ingestion_time", "_row_hash"], na_position="first").drop_duplicates(cols[0], keep="last")
+        source = {r[cols[0]]: tuple(None if pd.isna(r[c]) else r[c] for c in cols) for _, r in src.iterrows()}
+        logged = {k: tuple(None if a.get(c) is None else (a[c] if isinstance(a[c], str) else json.dumps(a[c]))
+                           for c in cols)
+                  for (t, k), (_, op, a) in last.items() if t == table and op != "d"}
+        for k in set(source) | set(logged):
+            if k not in source:
+                expected[(table, "only_in_log")] += 1
+            elif k not in logged:
+                expected[(table, "only_in_source")] += 1
+            else:
+                expected[(table, "equal" if source[k] == logged[k] else "different")] += 1
+    got = {(r.table_name, r.status): r.keys for r in quality_jobs.reconcile_log_with_source(spark, sf001).collect()}
+    assert got == dict(expected)
