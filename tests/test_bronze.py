@@ -55,3 +55,13 @@ def test_split_purchases_links_five_tables(spark):
     assert parts["customer"].count() == 1 and parts["product"].count() == 2 and parts["orders"].count() == 2
     assert {(r.payment_id, r.order_id) for r in parts["payments"].collect()} == {("PAY1", "O1"), ("PAY2", "O2")}
     assert {r.payment_id for r in parts["orders"].collect()} == {"X1", "X2"}
+
+
+def test_column_defaults_fill_omitted_audit_columns(spark, tmp_path):
+    db = f"bronze_defaults_{uuid.uuid4().hex[:8]}"
+    bronze.create_bronze_tables(spark, db, str(tmp_path / "db"))
+    spark.sql(f"INSERT INTO {db}.bronze_product_raw (product_id, date, product_name, category, brand, base_price) "
+              "VALUES ('P1', '2026-01-01', 'Lamp', 'Books', 'b', '10')")
+    r = spark.table(f"{db}.bronze_product_raw").first()
+    assert r._is_deleted is False and r._ingestion_time is not None and r._load_date is not None
+    assert r._op_type is None and r.product_id == "P1"
