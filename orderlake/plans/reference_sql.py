@@ -189,6 +189,50 @@ VERIFY_ROW_HASHES_SQL = " UNION ALL ".join(
          "item_price, subtotal, discount, total_amount"),
     ])
 
+_QUALITY_TABLES = [
+    ("bronze_customer_raw", "customer_id", _CUST_REST, "customer_id, date, full_name, name_id, place_of_birth, "
+     "date_of_birth, gender, email, phone, address, city, postal_code, registration"),
+    ("bronze_product_raw", "product_id", _PROD_REST, "product_id, date, product_name, category, brand, base_price"),
+    ("bronze_shipping_raw", "shipping_id", _SHIP_REST, "shipping_id, date, courier, pick_up, delivery, "
+     "shipping_status, shipping_cost"),
+    ("bronze_payments_raw", "payment_id", _PAY_REST, "payment_id, date, order_id, payment_method, payment_status, amount"),
+    ("bronze_orders_raw", "order_id", _ORDER_REST, "order_id, date, customer_id, shipping_id, payment_id, product_id, "
+     "quantity, item_price, subtotal, discount, total_amount"),
+]
+
+
+def _quality_sql() -> str:
+    parts = []
+    for t, k, rest, cols in _QUALITY_TABLES:
+        parts.append(f"SELECT '{t}' AS table_name, 'hash_mismatch' AS rule, count(*) FILTER (WHERE _row_hash IS NULL "
+                     f"OR _row_hash <> {_hash(cols)}) AS violations FROM {t}")
+        parts.append(f"SELECT '{t}', 'exact_duplicate', (SELECT count(*) FROM {t}) - "
+                     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))")
+        parts.append(f"SELECT '{t}', 'bad_date', count(*) FILTER (WHERE ({_bdate('date')}) IS NULL) "
+                     f"FROM ({_current(t, k, rest)})")
+    q, p_, s_, d, tot = (_int(c) for c in ("quantity", "item_price", "subtotal", "discount", "total_amount"))
+    all_int = f"({q}) IS NOT NULL AND ({p_}) IS NOT NULL AND ({s_}) IS NOT NULL AND ({d}) IS NOT NULL AND ({tot}) IS NOT NULL"
+    cur = {t: f"({_current(t, k, rest)})" for t, k, rest, _ in _QUALITY_TABLES}
+    o = cur["bronze_orders_raw"]
+    rules = {
+        "non_integer": f"NOT ({all_int})",
+        "bad_quantity": f"({q}) < 1 OR ({q}) > 5",
+        "subtotal_mismatch": f"{all_int} AND ({s_}) <> ({q}) * ({p_})",
+        "discount_over_cap": f"{all_int} AND (({d}) < 0 OR ({d}) > floor(({s_}) / 5))",
+        "total_mismatch": f"{all_int} AND ({tot}) <> ({s_}) - ({d})",
+        "null_customer": "customer_id IS NULL",
+        "orphan_customer": f"customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM {cur['bronze_customer_raw']})",
+        "orphan_product": f"product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM {cur['bronze_product_raw']})",
+        "orphan_shipping": f"shipping_id IS NOT NULL AND shipping_id NOT IN (SELECT shipping_id FROM {cur['bronze_shipping_raw']})",
+        "no_payment": f"order_id NOT IN (SELECT order_id FROM {cur['bronze_payments_raw']} WHERE order_id IS NOT NULL)",
+    }
+    for name, cond in rules.items():
+        parts.append(f"SELECT 'bronze_orders_raw', '{name}', count(*) FILTER (WHERE {cond}) FROM {o}")
+    parts.append(f"SELECT 'bronze_payments_raw', 'orphan_order', count(*) FILTER (WHERE order_id IS NULL OR order_id "
+                 f"NOT IN (SELECT order_id FROM {o})) FROM {cur['bronze_payments_raw']}")
+    return "SELECT table_name, rule, CAST(violations AS BIGINT) AS violations FROM (" + " UNION ALL ".join(parts) + ")"
+
+
 PARTITION_LOAD_SQL = """
 SELECT topic, partition, count(*) AS messages, CAST(COALESCE(sum(octet_length(value)), 0) AS BIGINT) AS bytes,
        min("offset") AS min_offset, max("offset") AS max_offset, min("timestamp") AS first_seen,
@@ -255,6 +299,9 @@ o AS (SELECT topic, CASE
 SELECT topic, outcome, count(*) AS messages FROM o GROUP BY topic, outcome"""
 
 
+CHECK_ORDER_QUALITY_SQL = _quality_sql()
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -277,6 +324,7 @@ def reference_sql() -> dict[str, str]:
         "pending_payment_aging": PENDING_PAYMENT_AGING_SQL,
         "sales_by_time_window": SALES_BY_TIME_WINDOW_SQL,
         "verify_row_hashes": VERIFY_ROW_HASHES_SQL,
+        "check_order_quality": CHECK_ORDER_QUALITY_SQL,
         "partition_load": PARTITION_LOAD_SQL,
         "change_volume_hourly": CHANGE_VOLUME_HOURLY_SQL,
         "ingestion_lag_stats": INGESTION_LAG_STATS_SQL,
