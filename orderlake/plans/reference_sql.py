@@ -301,6 +301,23 @@ SELECT topic, outcome, count(*) AS messages FROM o GROUP BY topic, outcome"""
 
 CHECK_ORDER_QUALITY_SQL = _quality_sql()
 
+_AUDIT = "_op_type, _is_deleted, _source_system, _topic_name, _ingestion_time, _load_date, _row_hash"
+_NOT_TEXT = ("_is_deleted", "_ingestion_time", "_load_date")
+
+
+def _profile_sql() -> str:
+    parts = []
+    for t, _, _, cols in _QUALITY_TABLES:
+        for c in [x.strip() for x in (_AUDIT + ", " + cols).split(",")]:
+            lo, hi = ("NULL", "NULL") if c in _NOT_TEXT else (f"min(length({c}))", f"max(length({c}))")
+            parts.append(f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                         f"count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values, "
+                         f"CAST({lo} AS INT) AS min_length, CAST({hi} AS INT) AS max_length FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
@@ -325,6 +342,7 @@ def reference_sql() -> dict[str, str]:
         "sales_by_time_window": SALES_BY_TIME_WINDOW_SQL,
         "verify_row_hashes": VERIFY_ROW_HASHES_SQL,
         "check_order_quality": CHECK_ORDER_QUALITY_SQL,
+        "column_profile": COLUMN_PROFILE_SQL,
         "partition_load": PARTITION_LOAD_SQL,
         "change_volume_hourly": CHANGE_VOLUME_HOURLY_SQL,
         "ingestion_lag_stats": INGESTION_LAG_STATS_SQL,
