@@ -142,6 +142,36 @@ SELECT CAST(f.cohort_month AS DATE) AS cohort_month,
        count(*) AS customers, any_value(sz.cohort_size) AS cohort_size
 FROM m JOIN f USING (customer_id) JOIN sz USING (cohort_month) GROUP BY 1, 2"""
 
+RFM_SEGMENTS_SQL = ENRICHED_CTE + """
+, clv AS (SELECT customer_id, count(*) AS orders, CAST(sum(total_amount) AS BIGINT) AS gmv,
+                 max(business_date) AS last_order_date
+          FROM enriched WHERE customer_id IS NOT NULL GROUP BY customer_id),
+b AS (SELECT customer_id, CAST(DATE '2026-04-01' - last_order_date AS INT) AS recency_days, orders AS frequency,
+             gmv AS monetary FROM clv WHERE last_order_date IS NOT NULL AND gmv IS NOT NULL),
+r AS (SELECT *, count(*) OVER () AS n,
+             row_number() OVER (ORDER BY recency_days, customer_id) AS rr,
+             row_number() OVER (ORDER BY frequency DESC, customer_id) AS fr,
+             row_number() OVER (ORDER BY monetary DESC, customer_id) AS mr FROM b)
+SELECT customer_id, recency_days, frequency, monetary,
+       CAST(5 - floor(5 * (rr - 1) / n) AS INT) AS r_score, CAST(5 - floor(5 * (fr - 1) / n) AS INT) AS f_score,
+       CAST(5 - floor(5 * (mr - 1) / n) AS INT) AS m_score FROM r"""
+
+GMV_ANOMALY_FLAGS_SQL = ENRICHED_CTE + """
+, d AS (SELECT business_date, sum(total_amount) AS gmv FROM enriched WHERE business_date IS NOT NULL
+        GROUP BY business_date),
+cal AS (SELECT CAST(unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY)) AS DATE) AS business_date
+        FROM d),
+series AS (SELECT cal.business_date, CAST(COALESCE(d.gmv, 0) AS BIGINT) AS gmv FROM cal LEFT JOIN d USING (business_date)),
+w AS (SELECT business_date, gmv,
+             count(gmv) OVER (ORDER BY business_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS n,
+             avg(gmv) OVER (ORDER BY business_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS trailing_mean,
+             stddev_pop(gmv) OVER (ORDER BY business_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS trailing_sd
+      FROM series)
+SELECT business_date, gmv, trailing_mean, trailing_sd,
+       CASE WHEN trailing_sd <> 0 THEN (gmv - trailing_mean) / trailing_sd END AS z,
+       COALESCE(abs(CASE WHEN trailing_sd <> 0 THEN (gmv - trailing_mean) / trailing_sd END) > 3, false) AS flagged
+FROM w WHERE n = 7"""
+
 PAYMENT_METHOD_MIX_SQL = f"""
 WITH pay AS ({_current("bronze_payments_raw", "payment_id", _PAY_REST)})
 SELECT {_bdate("date")} AS business_date, payment_method, payment_status, count(*) AS payments,
@@ -336,6 +366,8 @@ def reference_sql() -> dict[str, str]:
         "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
         "top_customers_by_gmv": TOP_CUSTOMERS_BY_GMV_SQL,
         "cohort_retention": COHORT_RETENTION_SQL,
+        "rfm_segments": RFM_SEGMENTS_SQL,
+        "gmv_anomaly_flags": GMV_ANOMALY_FLAGS_SQL,
         "payment_method_mix": PAYMENT_METHOD_MIX_SQL,
         "route_matrix": ROUTE_MATRIX_SQL,
         "pending_payment_aging": PENDING_PAYMENT_AGING_SQL,
