@@ -349,6 +349,30 @@ def _profile_sql() -> str:
 COLUMN_PROFILE_SQL = _profile_sql()
 
 
+GMV_BY_BUSINESS_DAY_SQL = f"""
+WITH m AS (SELECT partition, "offset", "timestamp" AS ts, try(decode(value)) AS t FROM change_log
+           WHERE topic IN ({_LAKE_TOPICS})),
+p AS (SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+                      AND json_type(t, '$.payload') = 'OBJECT' THEN t END AS s FROM m),
+e AS (SELECT partition, "offset", ts, s, json_extract_string(s, '$.payload.op') AS op,
+             TRY_CAST(json_extract(s, '$.payload.source.lsn') AS BIGINT) AS lsn
+      FROM p WHERE s IS NOT NULL AND json_type(s, '$.payload.op') = 'VARCHAR'
+        AND json_extract_string(s, '$.payload.source.table') = 'bronze_orders_raw'),
+k AS (SELECT *, CASE WHEN op IN ('c', 'u', 'r') AND json_type(s, '$.payload.after') = 'OBJECT'
+                          AND len(json_keys(s, '$.payload.after')) > 0
+                     THEN json_extract_string(s, '$.payload.after.order_id')
+                     WHEN op = 'd' THEN json_extract_string(s, '$.payload.before.order_id') END AS key_value
+      FROM e WHERE op IN ('c', 'u', 'r', 'd')),
+v AS (SELECT * FROM k WHERE key_value IS NOT NULL AND lsn IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY lsn ORDER BY ts DESC, partition DESC, "offset" DESC) = 1),
+last AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY key_value ORDER BY lsn DESC) = 1),
+live AS (SELECT {_bdate("json_extract_string(s, '$.payload.after.date')")} AS business_date,
+                {_int("json_extract_string(s, '$.payload.after.total_amount')")} AS total_amount
+         FROM last WHERE op <> 'd')
+SELECT business_date, count(*) AS orders, CAST(sum(total_amount) AS BIGINT) AS gmv
+FROM live WHERE business_date IS NOT NULL GROUP BY business_date"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -380,4 +404,6 @@ def reference_sql() -> dict[str, str]:
         "ingestion_lag_stats": INGESTION_LAG_STATS_SQL,
         "duplicate_messages": DUPLICATE_MESSAGES_SQL,
         "reject_summary": REJECT_SUMMARY_SQL,
+        "gmv_by_business_day": GMV_BY_BUSINESS_DAY_SQL,
+        "running_gmv": GMV_BY_BUSINESS_DAY_SQL,
     }
