@@ -373,6 +373,59 @@ SELECT business_date, count(*) AS orders, CAST(sum(total_amount) AS BIGINT) AS g
 FROM live WHERE business_date IS NOT NULL GROUP BY business_date"""
 
 
+_KEY_OF = {"bronze_customer_raw": "customer_id", "bronze_product_raw": "product_id",
+           "bronze_shipping_raw": "shipping_id", "bronze_payments_raw": "payment_id", "bronze_orders_raw": "order_id"}
+
+
+def _key_of(image: str) -> str:
+    cases = " ".join(f"WHEN '{t}' THEN json_extract_string(s, '$.payload.{image}.{k}')" for t, k in _KEY_OF.items())
+    return f"CASE table_name {cases} END"
+
+
+# Change events of the five tables, one row per version (the last-appended copy), as CTE `v`.
+_EVENTS_CTE = f"""
+WITH m AS (SELECT topic, partition, "offset", "timestamp" AS ts, try(decode(value)) AS t FROM change_log
+           WHERE topic IN ({_LAKE_TOPICS})),
+p AS (SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t) = 'OBJECT'
+                      AND json_type(t, '$.payload') = 'OBJECT' THEN t END AS s FROM m),
+e AS (SELECT topic, partition, "offset", ts, s, json_extract_string(s, '$.payload.op') AS op,
+             json_extract_string(s, '$.payload.source.table') AS table_name,
+             TRY_CAST(json_extract(s, '$.payload.source.lsn') AS BIGINT) AS lsn,
+             TRY_CAST(json_extract(s, '$.payload.source.ts_ms') AS BIGINT) AS ts_ms
+      FROM p WHERE s IS NOT NULL AND json_type(s, '$.payload.op') = 'VARCHAR'),
+k AS (SELECT *, CASE WHEN op IN ('c', 'u', 'r') AND json_type(s, '$.payload.after') = 'OBJECT'
+                          AND len(json_keys(s, '$.payload.after')) > 0 THEN {_key_of("after")}
+                     WHEN op = 'd' THEN {_key_of("before")} END AS key_value
+      FROM e WHERE op IN ('c', 'u', 'r', 'd') AND table_name IN ({_TABLES})),
+v AS (SELECT * FROM k WHERE key_value IS NOT NULL AND lsn IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY table_name, lsn ORDER BY ts DESC, partition DESC, "offset" DESC) = 1)
+"""
+
+HOT_KEYS_TOP_K_SQL = _EVENTS_CTE + """
+, c AS (SELECT table_name, key_value, count(*) AS versions FROM v GROUP BY 1, 2)
+SELECT table_name, CAST(rank AS INT) AS rank, key_value, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY versions DESC, key_value) AS rank FROM c)
+WHERE rank <= 10"""
+
+DELETE_AUDIT_SQL = _EVENTS_CTE + """
+SELECT d.table_name, d.key_value, d.lsn, make_timestamp(d.ts_ms * 1000) AS deleted_at,
+       (SELECT make_timestamp(min_by(x.ts_ms, x.lsn) * 1000) FROM v x WHERE x.table_name = d.table_name
+          AND x.key_value = d.key_value AND x.op IN ('c', 'r') AND x.lsn < d.lsn) AS created_at,
+       COALESCE((SELECT bool_or(u.op = 'u') FROM v u WHERE u.table_name = d.table_name AND u.key_value = d.key_value
+          AND u.lsn < d.lsn AND u.lsn > COALESCE((SELECT min(x.lsn) FROM v x WHERE x.table_name = d.table_name
+            AND x.key_value = d.key_value AND x.op IN ('c', 'r') AND x.lsn < d.lsn), -1)), false) AS was_updated
+FROM v d WHERE d.op = 'd'"""
+
+BACKDATED_ORDERS_SQL = _EVENTS_CTE + f"""
+, f AS (SELECT key_value, json_extract_string(s, '$.payload.after.date') AS d, ts_ms FROM v
+        WHERE table_name = 'bronze_orders_raw' AND op IN ('c', 'r')
+        QUALIFY row_number() OVER (PARTITION BY key_value ORDER BY lsn) = 1),
+b AS (SELECT key_value AS order_id, {_bdate("d")} AS business_date,
+             CAST(make_timestamp((ts_ms + 7 * 3600000) * 1000) AS DATE) AS commit_date FROM f)
+SELECT order_id, business_date, commit_date, CAST(date_diff('day', business_date, commit_date) AS INT) AS days_late
+FROM b WHERE date_diff('day', business_date, commit_date) > 1"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -405,5 +458,8 @@ def reference_sql() -> dict[str, str]:
         "duplicate_messages": DUPLICATE_MESSAGES_SQL,
         "reject_summary": REJECT_SUMMARY_SQL,
         "gmv_by_business_day": GMV_BY_BUSINESS_DAY_SQL,
+        "hot_keys_top_k": HOT_KEYS_TOP_K_SQL,
+        "delete_audit": DELETE_AUDIT_SQL,
+        "backdated_orders": BACKDATED_ORDERS_SQL,
         "running_gmv": GMV_BY_BUSINESS_DAY_SQL,
     }
