@@ -426,6 +426,16 @@ SELECT order_id, business_date, commit_date, CAST(date_diff('day', business_date
 FROM b WHERE date_diff('day', business_date, commit_date) > 1"""
 
 
+PRODUCT_PRICE_HISTORY_SQL = _EVENTS_CTE + f"""
+, pv AS (SELECT key_value, lsn, ts_ms, json_extract_string(s, '$.payload.after.base_price') AS price,
+                row_number() OVER (PARTITION BY key_value ORDER BY lsn) AS n,
+                lag(json_extract_string(s, '$.payload.after.base_price')) OVER (PARTITION BY key_value ORDER BY lsn) AS prev
+         FROM v WHERE table_name = 'bronze_product_raw' AND op IN ('c', 'u', 'r'))
+SELECT key_value AS product_id, lsn, make_timestamp(ts_ms * 1000) AS changed_at,
+       {_int("prev")} AS old_price, {_int("price")} AS new_price
+FROM pv WHERE n = 1 OR price IS DISTINCT FROM prev"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -459,6 +469,7 @@ def reference_sql() -> dict[str, str]:
         "reject_summary": REJECT_SUMMARY_SQL,
         "gmv_by_business_day": GMV_BY_BUSINESS_DAY_SQL,
         "hot_keys_top_k": HOT_KEYS_TOP_K_SQL,
+        "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
         "delete_audit": DELETE_AUDIT_SQL,
         "backdated_orders": BACKDATED_ORDERS_SQL,
         "running_gmv": GMV_BY_BUSINESS_DAY_SQL,
