@@ -436,6 +436,22 @@ SELECT key_value AS product_id, lsn, make_timestamp(ts_ms * 1000) AS changed_at,
 FROM pv WHERE n = 1 OR price IS DISTINCT FROM prev"""
 
 
+COURIER_PERFORMANCE_SQL = _EVENTS_CTE + f"""
+, sv AS (SELECT key_value, lsn, ts_ms, op,
+                CASE WHEN op <> 'd' THEN json_extract_string(s, '$.payload.after.shipping_status') END AS status,
+                CASE WHEN op <> 'd' THEN json_extract_string(s, '$.payload.after.courier') END AS courier
+         FROM v WHERE table_name = 'bronze_shipping_raw'),
+per AS (SELECT key_value,
+               min_by(ts_ms, lsn) FILTER (WHERE op IN ('c', 'r')) AS created_ms,
+               min_by(ts_ms, lsn) FILTER (WHERE status = 'DELIVERED') AS delivered_ms,
+               max_by(courier, lsn) FILTER (WHERE op <> 'd') AS courier
+        FROM sv GROUP BY key_value),
+h AS (SELECT courier, delivered_ms, (delivered_ms - created_ms) / 3600000.0 AS hours FROM per WHERE created_ms IS NOT NULL)
+SELECT courier, count(*) AS shipments, count(delivered_ms) AS delivered, avg(hours) AS avg_hours,
+       {_nearest_rank("hours", 0.5)} AS p50_hours
+FROM h GROUP BY courier"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -471,6 +487,7 @@ def reference_sql() -> dict[str, str]:
         "hot_keys_top_k": HOT_KEYS_TOP_K_SQL,
         "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
         "delete_audit": DELETE_AUDIT_SQL,
+        "courier_performance": COURIER_PERFORMANCE_SQL,
         "backdated_orders": BACKDATED_ORDERS_SQL,
         "running_gmv": GMV_BY_BUSINESS_DAY_SQL,
     }
