@@ -452,6 +452,24 @@ SELECT courier, count(*) AS shipments, count(delivered_ms) AS delivered, avg(hou
 FROM h GROUP BY courier"""
 
 
+PAYMENT_SETTLEMENT_TIMES_SQL = _EVENTS_CTE + f"""
+, pv AS (SELECT key_value, lsn, ts_ms, op,
+                CASE WHEN op <> 'd' THEN json_extract_string(s, '$.payload.after.payment_status') END AS status,
+                CASE WHEN op <> 'd' THEN json_extract_string(s, '$.payload.after.payment_method') END AS method
+         FROM v WHERE table_name = 'bronze_payments_raw'),
+first_pending AS (SELECT key_value, min(lsn) AS p_lsn, min_by(ts_ms, lsn) AS p_ms FROM pv WHERE status = 'PENDING'
+                  GROUP BY key_value),
+meth AS (SELECT key_value, max_by(method, lsn) FILTER (WHERE op <> 'd') AS payment_method FROM pv GROUP BY key_value),
+paid AS (SELECT pv.key_value, min_by(pv.ts_ms, pv.lsn) AS paid_ms FROM pv JOIN first_pending f USING (key_value)
+         WHERE pv.status = 'PAID' AND pv.lsn > f.p_lsn GROUP BY pv.key_value),
+h AS (SELECT CAST(make_timestamp((f.p_ms + 7 * 3600000) * 1000) AS DATE) AS business_date, m.payment_method,
+             (paid.paid_ms - f.p_ms) / 3600000.0 AS hours
+      FROM first_pending f JOIN meth m USING (key_value) LEFT JOIN paid USING (key_value))
+SELECT business_date, payment_method, count(*) AS payments, count(hours) AS settled, avg(hours) AS avg_hours,
+       {_nearest_rank("hours", 0.5)} AS p50_hours
+FROM h GROUP BY business_date, payment_method"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -488,6 +506,7 @@ def reference_sql() -> dict[str, str]:
         "product_price_history": PRODUCT_PRICE_HISTORY_SQL,
         "delete_audit": DELETE_AUDIT_SQL,
         "courier_performance": COURIER_PERFORMANCE_SQL,
+        "payment_settlement_times": PAYMENT_SETTLEMENT_TIMES_SQL,
         "backdated_orders": BACKDATED_ORDERS_SQL,
         "running_gmv": GMV_BY_BUSINESS_DAY_SQL,
     }
