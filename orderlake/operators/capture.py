@@ -30,8 +30,11 @@ def row_image(df: DataFrame) -> Column:
     cols = []
     for f in df.schema.fields:
         name = f.name
-        if f.dataType.typeName() in ("timestamp_ntz", "timestamp"):
-            cols.append(F.unix_micros(F.col(name).cast("timestamp")).alias(name))
+        if f.dataType.typeName() == "timestamp_ntz":
+            # Wall time read as UTC, independent of the session time zone.
+            cols.append(F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{name}`)").alias(name))
+        elif f.dataType.typeName() == "timestamp":
+            cols.append(F.unix_micros(F.col(name)).alias(name))
         elif f.dataType.typeName() == "date":
             cols.append(F.unix_date(F.col(name)).alias(name))
         else:

@@ -6,6 +6,8 @@ unless they say otherwise.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,9 @@ def latest_row_state(events: DataFrame) -> DataFrame:
 
 def point_in_time_state(events: DataFrame, instant: str = "2026-02-15 00:00:00") -> DataFrame:
     """Rows as they stood at `instant` (UTC): only versions committed at or before it count."""
-    cutoff = F.unix_millis(F.to_timestamp(F.lit(instant)))
+    t = dt.datetime.fromisoformat(instant)
+    t = t.replace(tzinfo=dt.timezone.utc) if t.tzinfo is None else t
+    cutoff = F.lit(int(t.timestamp() * 1000))
     return _state_rows(last_version_per_key(events.where(F.col("ts_ms") <= cutoff)))
 
 

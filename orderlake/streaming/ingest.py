@@ -174,7 +174,8 @@ def backfill_day(log: DataFrame, lake_path: str, day: str, hour: int = 0,
     that the run writes, so a rerun leaves the same rows and other days alone.
     """
     start = backfill_start_instant(day, hour, offset_hours)
-    instant: Column = F.lit(start.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    start_ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+    instant: Column = F.timestamp_millis(F.lit(start_ms))
     replay = after_positions(log, positions_from_instant(log, instant))
     rows = lake_rows(classify_messages(replay, backfill_day=day, offset_hours=offset_hours))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
