@@ -7,7 +7,6 @@ orders to days, is an ordinary distributed aggregate.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +27,11 @@ def gmv_anomaly_flags(daily: DataFrame, window_days: int = 7, z_threshold: float
             .withColumn("flagged", F.coalesce(F.abs("z") > z_threshold, F.lit(False))))
 
 
-def forecast_daily_gmv(daily: DataFrame, horizon: int = 14, history_days: int = 56) -> DataFrame:
+def forecast_daily_gmv(daily: DataFrame, horizon: int = 14) -> DataFrame:
     """GMV for the `horizon` days after the series: linear trend plus day-of-week effect.
 
     The trend is fitted with the `regr_slope` / `regr_intercept` aggregates over
-    the last `history_days`; the weekly effect is the mean residual per day of
+    the whole series; the weekly effect is the mean residual per day of
     week; the band is ±1.96 residual standard deviations. Model parameters are
     a handful of scalars, so they travel as literals.
     """
@@ -44,8 +43,7 @@ def forecast_daily_gmv(daily: DataFrame, horizon: int = 14, history_days: int =
     if last is None:
         return daily.sparkSession.createDataFrame(
             [], "business_date date, forecast_gmv bigint, lower_gmv bigint, upper_gmv bigint")
-    start = last - dt.timedelta(days=history_days - 1)
-    recent = daily.where(F.col("business_date") >= F.lit(start)).withColumn(
+    recent = daily.withColumn(
         "t", F.datediff("business_date", F.lit(last)).cast("double"))
     slope, intercept = recent.agg(F.regr_slope("gmv", "t"), F.regr_intercept("gmv", "t")).first()
     slope = slope or 0.0

@@ -2,12 +2,8 @@
 
 Links are never materialised as pairs. Each customer is a member of at most
 two groups (its normalised email and phone); a cluster is a connected
-component of the customer–group graph. Min-label propagation alternates two
-aggregations (group label = least member label; member label = least label of
-its groups) until no label changes. Each round is a pair of partial
-aggregates and joins, and its result is checkpointed to the shared
-checkpoint folder so lineage stays short. A huge group costs one aggregate
-row, not quadratic pairs.
+component of the graph that links each member to the least member of its
+groups. A huge group costs one aggregate row and one link per member.
 """
 
 from __future__ import annotations
@@ -15,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.session import checkpoint_root
+from orderlake.operators.components import connected_components
 
 # Characters removed from both ends of an email: whitespace, including Unicode spaces.
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
@@ -33,10 +29,8 @@ def normalized_phone(c: Column) -> Column:
     return F.when(F.length(local) >= MIN_PHONE_DIGITS, local)
 
 
-def customer_identity_clusters(customers_current: DataFrame, max_rounds: int = 100) -> DataFrame:
+def customer_identity_clusters(customers_current: DataFrame) -> DataFrame:
     """One row per current customer: cluster_id (least customer_id in its cluster) and cluster_size."""
-    spark = customers_current.sparkSession
-    checkpoint_root(spark)
     nodes = customers_current.select("customer_id").distinct()
     members = (customers_current.select(
         "customer_id",
@@ -45,23 +39,9 @@ def customer_identity_clusters(customers_current: DataFrame, max_rounds: int = 1
             F.when(normalized_phone(F.col("phone")).isNotNull(), F.concat(F.lit("p:"), normalized_phone(F.col("phone")))),
         )).alias("grp"))
         .where(F.col("grp").isNotNull()).distinct())
-    # Groups with one member link nothing.
-    linking = members.groupBy("grp").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("grp")
-    members = members.join(linking, "grp").checkpoint(eager=True)
-    labels = members.select("customer_id").distinct().withColumn("label", F.col("customer_id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        group_label = members.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("gl"))
-        proposed = members.join(group_label, "grp").groupBy("customer_id").agg(F.min("gl").alias("nl"))
-        new = (labels.join(proposed, "customer_id", "left")
-               .select("customer_id", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"),
-                       (F.col("nl") < F.col("label")).alias("_moved"))
-               .checkpoint(eager=True))
-        moved = new.where(F.col("_moved")).limit(1).count()
-        labels = new.drop("_moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("identity clusters did not converge")
+    least = members.groupBy("grp").agg(F.min("customer_id").alias("least"))
+    labels = connected_components(members.join(least, "grp"), "customer_id", "least").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("label"))
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     linked = labels.join(sized, "label").select("customer_id", F.col("label").alias("cluster_id"), "cluster_size")
     return (nodes.join(linked, "customer_id", "left")

@@ -59,21 +59,25 @@ def _pipeline() -> Pipeline:
 
 
 def label_payments(features: DataFrame, settle_days: int = 7) -> DataFrame:
-    """Add `age_hours` (to the latest payment insert time) and `label` (1 paid, 0 unsettled, null open)."""
+    """Add `age_hours` (to the latest payment insert time) and `label` (1 paid, 0 unsettled, null too young to tell).
+
+    Young payments teach nothing, paid or not: their pending ones may still be paid.
+    """
     as_of = features.agg(F.max("_ingestion_time")).first()[0]
     age_h = (F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp"))
              - F.unix_micros(F.col("_ingestion_time").cast("timestamp"))) / F.lit(3.6e9)
-    label = (F.when(F.col("payment_status") == "PAID", F.lit(1.0))
-             .when((F.col("payment_status") == "PENDING") & (age_h > settle_days * 24), F.lit(0.0)))
+    settled = age_h > settle_days * 24
+    label = (F.when(settled & (F.col("payment_status") == "PAID"), F.lit(1.0))
+             .when(settled & (F.col("payment_status") == "PENDING"), F.lit(0.0)))
     return features.withColumn("age_hours", age_h).withColumn("label", label)
 
 
 def predict_payment_completion(features: DataFrame, settle_days: int = 7, seed: int = 7) -> DataFrame:
-    """Probability of being paid for every payment still pending and younger than `settle_days`."""
+    """Probability of being paid for every payment still pending."""
     labeled = label_payments(features, settle_days)
     known = labeled.where(F.col("label").isNotNull())
     model = _pipeline().fit(known)
-    open_ = labeled.where((F.col("payment_status") == "PENDING") & F.col("label").isNull())
+    open_ = labeled.where(F.col("payment_status") == "PENDING")
     scored = model.transform(open_)
     return scored.select("payment_id", "order_id", "payment_method", "age_hours",
                          vector_to_array("probability")[1].alias("p_paid"))

@@ -13,19 +13,18 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.orders import current_rows
 from orderlake.session import fresh_folder
-from orderlake.sources.change_log import stream_change_log_files
+from orderlake.sources.change_log import stream_stored_change_log
 from orderlake.sources.lake import read_typed_lake as read_typed
-from orderlake.sources.tables import read_bronze, read_change_log
+from orderlake.sources.tables import read_bronze, read_change_log, table_path
 from orderlake.streaming import current_state as cs
 from orderlake.streaming import ingest
 from orderlake.streaming import running, transitions
 
 DRAIN = {"availableNow": True}
-LOG_FILE = "change_log.parquet"
 
 
 def _log_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return stream_change_log_files(spark, root, LOG_FILE, max_files_per_trigger)
+    return stream_stored_change_log(spark, table_path(root, "change_log"), max_files_per_trigger)
 
 
 def run_ingest(spark: SparkSession, root: str, ingest_date: str | None = None, starting: str = "earliest") -> str:

@@ -60,5 +60,5 @@ def read_typed_lake(spark: SparkSession, lake_path: str, entity: str) -> DataFra
         T.StructField("offset", T.LongType()), T.StructField("record", record_schema(entity)),
         T.StructField("entity", T.StringType()), T.StructField("ingest_date", T.DateType()),
     ])
-    lines = spark.read.schema(line).json(lake_path).where(F.col("entity") == entity)
+    lines = spark.read.schema(line).json(lake_path).where((F.col("entity") == entity) & F.col("topic").isNotNull())
     return lines.select(*typed_record_columns(entity, "record"))

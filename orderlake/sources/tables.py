@@ -11,6 +11,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def path_status(spark: SparkSession, path: str) -> str | None:
+    """"folder", "file", or None where nothing exists; any other trouble with the store raises."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = where.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(where)
+    return None if not found else "folder" if found[0].isDirectory() else "file"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 

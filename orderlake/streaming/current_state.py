@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.operators.events import change_events, last_version_per_key
+from orderlake.sources.tables import path_status
 
 STATE_COLUMNS = ("table_name", "key_value", "lsn", "op", "row", "timestamp", "partition", "offset")
 
@@ -37,11 +38,15 @@ View = Callable[[SparkSession, DataFrame], DataFrame]
 
 
 def latest_committed(spark: SparkSession, root: str, name: str) -> int | None:
-    try:
-        r = spark.read.parquet(f"{root}/commits/{name}").agg(F.max("batch_id")).first()[0]
-    except Exception:
+    """The newest committed version, or None before the first commit.
+
+    Only a missing commit table means that there is no state yet. Any other trouble in
+    reading it raises, so that a micro-batch fails and is run again instead of starting anew.
+    """
+    path = f"{root}/commits/{name}"
+    if path_status(spark, path) is None:
         return None
-    return r
+    return spark.read.schema("batch_id long").parquet(path).agg(F.max("batch_id")).first()[0]
 
 
 def version_path(root: str, name: str, batch_id: int) -> str:

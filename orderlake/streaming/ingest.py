@@ -28,6 +28,7 @@ from orderlake.config import IngestConfig
 from orderlake.functions.dates import BUSINESS_OFFSET_HOURS
 from orderlake.operators.envelope import classify_messages, lake_rows, tap_rows
 from orderlake.schemas import ENTITIES, LAKE_TOPICS
+from orderlake.sources.tables import path_status
 from orderlake.sources.change_log import after_positions, log_end_positions, positions_from_instant
 
 LAKE_LINE_SCHEMA = T.StructType([
@@ -62,11 +63,9 @@ def start_positions_latest(spark: SparkSession, log_snapshot: DataFrame, checkpo
     was down, so the positions are written once and read back afterwards.
     """
     path = f"{checkpoint.rstrip('/')}/start_positions"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        log_end_positions(log_snapshot).write.mode("errorifexists").parquet(path)
-        return spark.read.parquet(path)
+    if path_status(spark, f"{path}/_SUCCESS") is None:
+        log_end_positions(log_snapshot).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def start_ingest_stream(log_stream: DataFrame, lake_path: str, checkpoint: str, ingest_date: str | None = None,
@@ -117,7 +116,7 @@ def backfill_from_config(log: DataFrame, lake_path: str, config: IngestConfig) -
     if config.mode != "backfill":
         raise ValueError("the config is not a backfill")
     backfill_day(log.where(F.col("topic").isin(list(config.topics))), lake_path, config.backfill_day,
-                 config.backfill_hour, config.offset_hours)
+                 config.backfill_hour, config.offset_hours, config.topics, config.accept_bare_envelopes)
 
 
 def start_console_tap(log_stream: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -130,7 +129,7 @@ def start_console_tap(log_stream: DataFrame, checkpoint: str, trigger: dict | No
 def read_lake(spark: SparkSession, lake_path: str, entities: tuple[str, ...] = tuple(ENTITIES)) -> DataFrame:
     """Landed lines of a lake root with partition pruning on `entity` (rejects excluded by default)."""
     return (spark.read.schema(LAKE_LINE_SCHEMA).json(lake_path)
-            .where(F.col("entity").isin(*entities))
+            .where(F.col("entity").isin(*entities) & F.col("topic").isNotNull())
             .select("topic", "partition", "offset", "entity", "ingest_date", "record"))
 
 
@@ -148,7 +147,7 @@ def read_rejects(spark: SparkSession, lake_path: str) -> DataFrame:
     """Rejected messages landed in a lake root, with the reason and the raw value (text when valid UTF-8)."""
     raw = F.unbase64(F.col("record.value_base64"))
     text = raw.cast("string")
-    return (spark.read.schema(REJECT_SCHEMA).json(lake_path).where(F.col("entity") == "rejects")
+    return (spark.read.schema(REJECT_SCHEMA).json(lake_path).where("entity = 'rejects' and topic is not null")
             .select("topic", "partition", "offset", "ingest_date", F.col("record.reason").alias("reason"),
                     F.to_timestamp(F.col("record.timestamp")).alias("timestamp"),
                     F.when(F.is_valid_utf8(text), text).alias("value_text"), raw.alias("value")))
@@ -162,7 +161,8 @@ def backfill_start_instant(day: str, hour: int = 0, offset_hours: int = BUSINESS
 
 
 def backfill_day(log: DataFrame, lake_path: str, day: str, hour: int = 0,
-                 offset_hours: int = BUSINESS_OFFSET_HOURS) -> None:
+                 offset_hours: int = BUSINESS_OFFSET_HOURS, lake_topics: tuple[str, ...] = LAKE_TOPICS,
+                 accept_bare_envelopes: bool = False) -> None:
     """Replay the log from `day hour:00` (business zone) and land that business day, idempotently.
 
     `log` is a bounded read of the five topics (for Kafka, from the start
@@ -170,15 +170,20 @@ def backfill_day(log: DataFrame, lake_path: str, day: str, hour: int = 0,
     partition the replay starts at the first message appended at or after the
     instant. Records whose shifted date is `day`, and records without a date,
     are written with ingest date `day`; rejects of the run land beside them.
-    Dynamic partition overwrite replaces only the `ingest_date=day` partitions
-    that the run writes, so a rerun leaves the same rows and other days alone.
+    Every entity's partition of the day, and that of the rejects, gets an empty
+    line, which readers skip. So dynamic partition overwrite replaces the whole
+    day, entities without records in this run included, and no other day.
     """
     start = backfill_start_instant(day, hour, offset_hours)
     start_ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     instant: Column = F.timestamp_millis(F.lit(start_ms))
     replay = after_positions(log, positions_from_instant(log, instant))
-    rows = lake_rows(classify_messages(replay, backfill_day=day, offset_hours=offset_hours))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = lake_rows(classify_messages(replay, backfill_day=day, offset_hours=offset_hours, lake_topics=lake_topics,
+                                       accept_bare_envelopes=accept_bare_envelopes))
+    empty = (log.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, (*ENTITIES, "rejects")))).alias("entity"))
+             .select(*(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("topic", "partition", "offset", "record")),
+                     "entity", F.lit(day).cast("date").alias("ingest_date")))
+    (rows.unionByName(empty).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("entity", "ingest_date").json(lake_path))
 
 
