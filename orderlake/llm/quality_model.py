@@ -75,17 +75,20 @@ def _chance(x: float) -> float:
     return float(1 / (1 + np.exp(-np.clip(x, -35, 35))))
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
           max_rows: int = TRAINING_ROWS, leader: Leader | None = None) -> np.ndarray:
     """Weights learned from at most `max_rows` rows with a label 0 or 1, those whose ids hash lowest.
 
+    The sample is chosen among the labels, which have the documents' ids; only its texts leave their place.
     Rows without a label teach nothing; without any labelled row all weights are 0 and every score is 0.5.
     """
     leader = leader or Leader()
     order = F.xxhash64(F.col(id_col))
-    sample = (labelled.where(F.col(label_col).isin(0, 1)).select(order.alias("place"), F.col(text_col).alias("text"),
-                                                                 F.col(label_col).cast("int").alias("label"))
+    chosen = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+              .select(F.col(id_col), order.alias("place"), F.col(label_col).cast("int").alias("label"))
               .orderBy("place").limit(max_rows))
+    sample = (docs.select(F.col(id_col), F.col(text_col).alias("text"))
+              .join(F.broadcast(chosen), id_col).select("place", "text", "label"))  # at most max_rows
 
     def weights(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["place", "text"])

@@ -52,7 +52,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _texts(spark, root)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT_FOLDS == 0
     labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", "quality")
-    scored = quality_model.with_scores(docs, quality_model.train(docs.join(labels, "doc_id")))
+    scored = quality_model.with_scores(docs, quality_model.train(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_CUT).cast("int").alias("predicted"))
 
 
