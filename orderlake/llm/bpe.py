@@ -32,8 +32,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-#: Words, and texts between white space, whose ids a worker remembers.
-REMEMBERED_WORDS = 500_000
+#: Words, and texts between white space, whose ids a worker remembers: about 150 MB.
+REMEMBERED_WORDS = 100_000
+REMEMBERED_CHUNKS = 250_000
 #: Unicode white space. It separates words and is dropped.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNKS = re.compile(rf"[^{_SPACE}]+")
@@ -165,7 +166,7 @@ class Encoder:
             raw = word.encode("utf-8", "surrogatepass")
             return tuple(lexicon.find(raw) or vocabulary.merge(raw))
 
-        @lru_cache(maxsize=REMEMBERED_WORDS)
+        @lru_cache(maxsize=REMEMBERED_CHUNKS)
         def ids(chunk: str) -> tuple[int, ...]:
             return tuple(i for word in WORDS.findall(chunk) for i in word_ids(word))
 
@@ -229,6 +230,6 @@ class Codec:
         def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             tokens = _vocabulary(name).tokens()
             for rows in batches:
-                yield rows.map(lambda r: "" if r is None else " ".join([tokens[i] for i in r.tolist() if i in tokens]))
+                yield rows.map(lambda r: "" if r is None else " ".join(filter(None, map(tokens.get, r.tolist()))))
 
         return text(ids)
