@@ -32,9 +32,9 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-#: Words, and texts between white space, whose ids a worker remembers: about 150 MB.
+#: Words, and texts between white space, whose ids a worker remembers: about 100 MB.
 REMEMBERED_WORDS = 100_000
-REMEMBERED_CHUNKS = 250_000
+REMEMBERED_CHUNKS = 150_000
 #: Unicode white space. It separates words and is dropped.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 CHUNKS = re.compile(rf"[^{_SPACE}]+")
@@ -198,6 +198,12 @@ def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(Path(SparkFiles.get(f"{name}.json")).read_text(encoding="utf-8"))
 
 
+@lru_cache(maxsize=1)
+def _tokens(name: str) -> dict[int, str]:
+    """All that a worker needs for decoding."""
+    return _vocabulary.__wrapped__(name).tokens()
+
+
 class Codec:
     """Encodes and decodes text columns with one tokenizer file, given by its path on the driver."""
 
@@ -228,7 +234,7 @@ class Codec:
 
         @F.pandas_udf("string")
         def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tokens = _vocabulary(name).tokens()
+            tokens = _tokens(name)
             for rows in batches:
                 yield rows.map(lambda r: "" if r is None else " ".join(filter(None, map(tokens.get, r.tolist()))))
 
