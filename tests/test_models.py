@@ -57,4 +57,5 @@ def test_payment_model_learns_a_signal(spark):
     feats = spark.createDataFrame(rows, schema)
     assert holdout_auc(feats) > 0.75
     scored = predict_payment_completion(feats).collect()
-    assert scored and all(0.0 <= r.p_paid <= 1.0 and r.age_hours <= 7 * 24 for r in scored)
+    assert {r.payment_id for r in scored} == {r[0] for r in rows if r[2] == "PENDING"}
+    assert all(0.0 <= r.p_paid <= 1.0 for r in scored)
