@@ -88,10 +88,10 @@ def shard_assignment(spark: SparkSession, root: str) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts per document, and digests of its token ids and of the text decoded from them."""
     codec = bpe.Codec(spark, tokenizer_path())
-    encoded = _texts(spark, root).select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    coded = _texts(spark, root).select("doc_id", codec.round_trip(F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
