@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.jsonvalue import fenced, variant_text, with_parsed_object
@@ -64,27 +64,29 @@ def arrival_order() -> F.Column:
     return F.struct("timestamp", "partition", "offset")
 
 
-def versions(events: DataFrame) -> DataFrame:
+def versions(events: DataFrame, *fields: str | Column) -> DataFrame:
     """One row per (table_name, lsn): the version, carried by its last-appended copy.
 
     A hash aggregate on (table, lsn); copies are few per version, so groups are
-    small and evenly spread whatever the key skew.
+    small and evenly spread whatever the key skew. Only `fields` (by default all
+    columns) are shuffled: take what a report reads out of the row image here.
     """
-    cols = [c for c in events.columns if c not in ("table_name", "lsn")]
+    cols = fields or [c for c in events.columns if c not in ("table_name", "lsn")]
     return (events.groupBy("table_name", "lsn")
             .agg(F.max_by(F.struct(*cols), arrival_order()).alias("v"))
             .select("table_name", "lsn", "v.*"))
 
 
-def last_version_per_key(events: DataFrame) -> DataFrame:
+def last_version_per_key(events: DataFrame, *fields: str | Column) -> DataFrame:
     """The newest version of every (table_name, key_value), deletes included.
 
     Ordering by (lsn, timestamp, partition, offset) picks the newest version and,
     within it, its last-appended copy, in one aggregation. `max_by` is a
     partial aggregate, so a hot key (a product repriced all day) is reduced on
-    the map side before the shuffle instead of landing whole in one task.
+    the map side before the shuffle instead of landing whole in one task. Only
+    `fields` (by default all columns) are shuffled.
     """
-    cols = [c for c in events.columns if c not in ("table_name", "key_value")]
+    cols = fields or [c for c in events.columns if c not in ("table_name", "key_value")]
     order = F.struct("lsn", "timestamp", "partition", "offset")
     return (events.groupBy("table_name", "key_value")
             .agg(F.max_by(F.struct(*cols), order).alias("v"))

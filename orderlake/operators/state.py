@@ -27,6 +27,11 @@ def canonical_json(m: Column) -> Column:
     return F.to_json(F.to_variant_object(m))
 
 
+def image_digest(m: Column) -> Column:
+    """SHA-256 of the canonical JSON: compares images at a fixed, small size."""
+    return F.sha2(canonical_json(m), 256)
+
+
 def _state_rows(last: DataFrame) -> DataFrame:
     return (last.where(F.col("op") != "d")
             .select("table_name", "key_value", "lsn", "op", F.to_json("after").alias("row")))
@@ -48,7 +53,7 @@ def point_in_time_state(events: DataFrame, instant: str = "2026-02-15 00:00:00")
 def hot_keys_top_k(events: DataFrame, k: int = 10) -> DataFrame:
     """The k keys per table with the most versions (copies once), ties by key."""
 
-    counts = (versions(events).groupBy("table_name", "key_value")
+    counts = (versions(events, "key_value").groupBy("table_name", "key_value")
               .agg(F.count(F.lit(1)).alias("versions")))
     ranked = top_k_per_group(counts, ["table_name"], [F.col("versions").desc(), F.col("key_value").asc()], k)
     return ranked.select("table_name", F.col("rank").cast("int"), "key_value", "versions")
@@ -56,8 +61,9 @@ def hot_keys_top_k(events: DataFrame, k: int = 10) -> DataFrame:
 
 def product_price_history(events: DataFrame) -> DataFrame:
     """Every change of a product's `base_price` text, first version included (old price null)."""
-    v = (versions(events).where((F.col("table_name") == PRODUCT.table) & F.col("op").isin(*UPSERTS))
-         .withColumn("price_text", variant_text(F.try_element_at("after", F.lit("base_price")))))
+    price = variant_text(F.try_element_at("after", F.lit("base_price")))
+    v = (versions(events, "key_value", "ts_ms", "op", price.alias("price_text"))
+         .where((F.col("table_name") == PRODUCT.table) & F.col("op").isin(*UPSERTS)))
     v = with_neighbor(v, ["key_value"], ["lsn"], F.col("price_text"), "prev")
     changed = F.col("prev").isNull() | ~F.col("prev.v").eqNullSafe(F.col("price_text"))
     return v.where(changed).select(
@@ -71,7 +77,7 @@ def scd2_history(events: DataFrame) -> DataFrame:
     An upsert opens an interval unless its image equals the open one; the next
     opening version or a delete closes it.
     """
-    v = versions(events).withColumn("_img", F.when(F.col("op") != "d", canonical_json(F.col("after"))))
+    v = versions(events).withColumn("_img", F.when(F.col("op") != "d", image_digest(F.col("after"))))
     v = with_neighbor(v, ["table_name", "key_value"], ["lsn"], F.struct("op", "_img"), "_prev")
     opens = (F.col("op") != "d") & (F.col("_prev").isNull() | (F.col("_prev.v.op") == "d")
                                     | ~F.col("_prev.v._img").eqNullSafe(F.col("_img")))
@@ -96,7 +102,7 @@ def delete_audit(events: DataFrame) -> DataFrame:
     """
     checkpoint_root(events.sparkSession)
     # Four aggregates read the versions: materialise their narrow projection once.
-    v = versions(events).select("table_name", "key_value", "lsn", "ts_ms", "op").checkpoint(eager=True)
+    v = versions(events, "key_value", "ts_ms", "op").checkpoint(eager=True)
     keys = ["table_name", "key_value"]
     deletes = v.where(F.col("op") == "d").select(*keys, F.col("lsn").alias("d_lsn"), F.col("ts_ms").alias("d_ts"))
     first_cr = (v.where(F.col("op").isin("c", "r")).groupBy(*keys)
@@ -124,15 +130,13 @@ def declared_fields() -> Column:
 
 def schema_drift(events: DataFrame) -> DataFrame:
     """Fields in row images the declared schema lacks (extra), and declared fields images omit (missing)."""
-    v = versions(events).where(F.col("op").isin(*UPSERTS))
     declared = F.try_element_at(declared_fields(), F.col("table_name"))
     keys = F.map_keys("after")
-    drift = v.select(
-        "table_name", "timestamp",
-        F.explode(F.concat(
-            F.transform(F.array_except(keys, declared), lambda f: F.struct(f.alias("field"), F.lit("extra").alias("kind"))),
-            F.transform(F.array_except(declared, keys), lambda f: F.struct(f.alias("field"), F.lit("missing").alias("kind"))),
-        )).alias("d"))
+    differing = F.concat(
+        F.transform(F.array_except(keys, declared), lambda f: F.struct(f.alias("field"), F.lit("extra").alias("kind"))),
+        F.transform(F.array_except(declared, keys), lambda f: F.struct(f.alias("field"), F.lit("missing").alias("kind"))))
+    v = versions(events, "op", "timestamp", differing.alias("differing")).where(F.col("op").isin(*UPSERTS))
+    drift = v.select("table_name", "timestamp", F.explode("differing").alias("d"))
     return (drift.groupBy("table_name", F.col("d.field").alias("field"), F.col("d.kind").alias("kind"))
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen")))
@@ -147,13 +151,14 @@ def dedupe_replayed_records(landed: DataFrame) -> DataFrame:
     (lsn, timestamp, partition, offset); a row that returns to an earlier value
     after a change is kept, and records without a key are always kept.
     """
-    img = canonical_json(F.col("image"))
+    img = image_digest(F.col("image"))
     # A record without a key is always kept: it gets a key of its own, so it is
     # the first (and only) record of that key, in the same single pass.
     own_key = F.concat_ws("\u0000", F.lit(""), "topic", F.col("partition").cast("string"), F.col("offset").cast("string"))
     keyed = (landed.withColumn("_img", img)
              .withColumn("_key", F.coalesce(F.col("key_value"), own_key))
-             .withColumn("_ord_ts", F.unix_micros("timestamp")))
+             .withColumn("_ord_ts", F.unix_micros("timestamp"))
+             .select("topic", "partition", "offset", "table_field", "key_value", "lsn", "_img", "_key", "_ord_ts"))
     n = with_neighbor(keyed, ["table_field", "_key"], ["lsn", "_ord_ts", "partition", "offset"], F.col("_img"), "_prev")
     kept = n.where(F.col("_prev").isNull() | ~F.col("_prev.v").eqNullSafe(F.col("_img")))
     return kept.select("topic", "partition", "offset", F.col("table_field").alias("table_name"), "key_value", "lsn")

@@ -141,10 +141,9 @@ def gmv_by_business_day(spark: SparkSession, root: str) -> DataFrame:
     (deletes and updates applied), its date checked and shifted, its total
     read by the integer rule.
     """
-    last = last_version_per_key(_events(spark, root).where(F.col("table_name") == ORDERS.table))
+    date, total = (variant_text(F.try_element_at("after", F.lit(c))).alias(c) for c in ("date", "total_amount"))
+    last = last_version_per_key(_events(spark, root).where(F.col("table_name") == ORDERS.table), "op", date, total)
     live = last.where(F.col("op") != "d")
-    day = business_date(variant_text(F.try_element_at("after", F.lit("date"))))
-    total = integer_text(variant_text(F.try_element_at("after", F.lit("total_amount"))))
-    return (live.select(day.alias("business_date"), total.alias("total_amount"))
+    return (live.select(business_date(F.col("date")).alias("business_date"), integer_text(F.col("total_amount")).alias("total_amount"))
             .where(F.col("business_date").isNotNull())
             .groupBy("business_date").agg(F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("gmv")))

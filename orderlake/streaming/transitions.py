@@ -78,7 +78,7 @@ class TransitionsMerge:
         done = latest_committed(spark, self.root, "transitions")
         if done is not None and done >= batch_id:
             return
-        new = compact_versions(versions(change_events(batch))).select(*COMPACT_COLUMNS)
+        new = versions(compact_versions(change_events(batch))).select(*COMPACT_COLUMNS)
         new.write.mode("overwrite").parquet(f"{self.root}/versions/batch={batch_id}")
         known_all = spark.read.parquet(f"{self.root}/versions").where(F.col("batch") <= batch_id)
         # Copies across batches collapse here, exactly as in the batch walk.
