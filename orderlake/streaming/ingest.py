@@ -101,12 +101,20 @@ def start_ingest_stream(log_stream: DataFrame, lake_path: str, checkpoint: str,
 
 
 def start_from_config(log_stream: DataFrame, lake_path: str, checkpoint: str, config: IngestConfig,
-                      start_positions: DataFrame | None = None) -> StreamingQuery:
-    """Start the continuous landing job with validated parameters (normal mode)."""
+                      log_snapshot: DataFrame | None = None) -> StreamingQuery:
+    """Start the continuous landing job with validated parameters (normal mode).
+
+    A Kafka stream chooses its start itself: open it with `starting=config.starting`. For a log of files pass
+    `log_snapshot`, a bounded read of the same files: a `latest` start skips what it holds at the first start,
+    and a restart goes on where the job stopped.
+    """
     if config.mode != "normal":
         raise ValueError("a backfill is a bounded batch run: use backfill_from_config")
+    starts = None
+    if log_snapshot is not None and config.starting == "latest":
+        starts = start_positions_latest(log_stream.sparkSession, log_snapshot, checkpoint)
     return start_ingest_stream(log_stream.where(F.col("topic").isin(list(config.topics))), lake_path, checkpoint,
-                               config.ingest_date, config.trigger, start_positions,
+                               config.ingest_date, config.trigger, starts,
                                offset_hours=config.offset_hours, lake_topics=config.topics,
                                accept_bare_envelopes=config.accept_bare_envelopes)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.config import IngestConfig
 from orderlake.operators.components import connected_components
 from orderlake.plans import stream_jobs
+from orderlake.sources.change_log import stream_stored_change_log
 from orderlake.sources.tables import read_change_log
 from orderlake.streaming import ingest
 from orderlake.streaming.current_state import latest_committed
@@ -27,6 +29,27 @@ def test_missing_log_raises(spark, tmp_path):
         stream_jobs.ingest_stream(spark, str(tmp_path))
 
 
+def test_configured_start(spark, tmp_path):
+    """A `latest` start skips what the log holds and lands what comes, an `earliest` one lands all."""
+    log, path = read_change_log(spark, data_dir("sf0.001")), f"{tmp_path}/log"
+    old = F.col("timestamp") < "2026-03-01"
+    log.where(old).write.parquet(path)
+
+    def landed(starting: str) -> int:
+        lake = f"{tmp_path}/{starting}"
+        query = ingest.start_from_config(stream_stored_change_log(spark, path), lake, f"{lake}-checkpoint",
+                                         IngestConfig(starting=starting), spark.read.parquet(path))
+        query.processAllAvailable()
+        query.stop()
+        return ingest.read_lake(spark, lake).count()
+
+    before = landed("earliest")
+    assert before > 0 and landed("latest") == 0
+    log.where(~old).write.mode("append").parquet(path)
+    new = landed("earliest") - before
+    assert new > 0 and landed("latest") == new
+
+
 def test_unreadable_commits_raise(spark, tmp_path):
     assert latest_committed(spark, str(tmp_path), "state") is None
     (tmp_path / "commits/state").mkdir(parents=True)
