@@ -14,6 +14,7 @@ that finished it, so a repeated or lost task leaves at most a file that nobody r
 from __future__ import annotations
 
 import gzip
+import hashlib
 import json
 import struct
 import uuid
@@ -188,6 +189,7 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 def read_packages(packages: DataFrame) -> DataFrame:
     """One row per record of the packages: page_id, url, record_type, payload_bytes, payload_digest, refers_to, html.
 
+    A response's size and digest are those of the payload read back; one that differs from its headers is an error.
     A revisit tells its payload's size and digest; its html is null.
     """
 
@@ -225,8 +227,13 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
 def _records(data: bytes) -> Iterator[tuple]:
     for fields, http, payload in parse_records(gzip.decompress(data)):
-        size = next(h.split(b": ")[1] for h in http.split(b"\r\n") if h.startswith(b"Content-Length"))
+        size = int(next(h.split(b": ")[1] for h in http.split(b"\r\n") if h.startswith(b"Content-Length")))
+        digest = fields["WARC-Payload-Digest"][5:]
         refers = fields.get("WARC-Refers-To")
-        yield (fields["WARC-Record-ID"][10:-1], fields["WARC-Target-URI"], fields["WARC-Type"], size.decode(),
-               fields["WARC-Payload-Digest"][5:], refers and refers[10:-1],
+        if refers is None:
+            stated, (size, digest) = (size, digest), (len(payload), hashlib.sha1(payload).hexdigest())
+            if stated != (size, digest):
+                raise ValueError(f"{fields['WARC-Record-ID']}: the payload has {size} bytes and SHA-1 {digest}, its headers say {stated}")
+        yield (fields["WARC-Record-ID"][10:-1], fields["WARC-Target-URI"], fields["WARC-Type"], str(size),
+               digest, refers and refers[10:-1],
                payload.decode("utf-8", "replace") if refers is None else None)
