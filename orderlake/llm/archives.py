@@ -33,6 +33,7 @@ MIN_REVISIT_BYTES = 1000
 RANGE_BYTES = 4 << 20
 PACKAGE_BYTES = 512 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_PAGE = "urn:page:"
 _EPOCH = "1970-01-01T00:00:00Z"
 
 
@@ -43,13 +44,14 @@ def _open(address: str) -> tuple[fs.FileSystem, str]:
 # Records
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None) -> bytes:
-    """One compressed record. A revisit holds the HTTP headers and no payload."""
+def warc_record(page_id: int | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None) -> bytes:
+    """One compressed record. A revisit holds the HTTP headers and no payload. Without a page id the record has an id of its own."""
+    record_id = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"{_PAGE}{page_id}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
-    target = "".join(c for c in url or "" if c.isprintable() and c != " ") or f"urn:page:{page_id}"
+    target = "".join(c for c in url or "" if c.isprintable() and c != " ") or record_id
     fields = {
-        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Type": "response" if refers_to is None else "revisit", "WARC-Record-ID": f"<{record_id}>",
         "WARC-Date": _EPOCH, "WARC-Target-URI": target, "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     if refers_to is not None:
@@ -149,7 +151,8 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     The payload is the html in UTF-8, empty for null. Of pages with equal payloads (by SHA-1) of
     `min_revisit_bytes` or more, that with the largest id is a response and the others revisit it;
-    all else are responses. Repeated rows of a response's id are all responses.
+    all else are responses. Repeated rows of a response's id are all responses. Pages without an id
+    are responses, too, under a record id of their own; they are read back without an id.
     The list of packages is written to the folder too, so reading it never writes packages again.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
@@ -169,7 +172,7 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                 if package is None:
                     address = f"{folder}/{uuid.uuid4().hex}.wacz"
                     package = PackageWriter(address)
-                package.add(warc_record(int(page), url, (html or "").encode("utf-8", "surrogatepass"), size, digest,
+                package.add(warc_record(None if pd.isna(page) else int(page), url, (html or "").encode("utf-8", "surrogatepass"), size, digest,
                                         None if pd.isna(refers) else int(refers)))
                 if package.size >= PACKAGE_BYTES:
                     package.close()
@@ -182,7 +185,7 @@ def write_packages(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     spark = pages.sparkSession
     # Ids go through as text, so that a null next to them doesn't turn them into inexact numbers.
     text_ids = records.withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")})
-    text_ids.where("page_id is not null").mapInPandas(write, "package string").write.parquet(f"{folder}/written")
+    text_ids.mapInPandas(write, "package string").write.parquet(f"{folder}/written")
     return spark.read.parquet(f"{folder}/written")
 
 
@@ -234,6 +237,7 @@ def _records(data: bytes) -> Iterator[tuple]:
             stated, (size, digest) = (size, digest), (len(payload), hashlib.sha1(payload).hexdigest())
             if stated != (size, digest):
                 raise ValueError(f"{fields['WARC-Record-ID']}: the payload has {size} bytes and SHA-1 {digest}, its headers say {stated}")
-        yield (fields["WARC-Record-ID"][10:-1], fields["WARC-Target-URI"], fields["WARC-Type"], str(size),
+        record_id = fields["WARC-Record-ID"][1:-1]
+        yield (record_id.removeprefix(_PAGE) if record_id.startswith(_PAGE) else None, fields["WARC-Target-URI"], fields["WARC-Type"], str(size),
                digest, refers and refers[10:-1],
                payload.decode("utf-8", "replace") if refers is None else None)
