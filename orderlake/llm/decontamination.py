@@ -6,6 +6,9 @@ search over each text finds every candidate place. There the item is aligned
 with bit-parallel edit distance (Myers 1999): one step per character updates a
 whole column of the alignment as the bits of two integers.
 
+Short items allow no edits and count only as whole words, since a part of a word
+or a similar one says nothing.
+
 The items are the stated query set. They are sent to the tasks in blocks of a
 bounded size, so the benchmark may be of any size; every block meets every text.
 """
@@ -20,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.columns import WORD
+
 ERROR_RATE = 0.08
 MIN_ITEM_CHARS = 20
 BLOCK_CHARS = 2_000_000
@@ -60,12 +65,18 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _inside_word(text: str, at: int) -> bool:
+    """Whether the characters before and at `at` belong to one word."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 class ItemSearch:
-    """Finds items, given as (id, text), in texts."""
+    """Finds items, given as (id, text), in texts; those with fewer than `min_item_chars` characters only unedited, as whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item, plain(text)) for item, text in items]
-        self.budget = [int(len(text) * error_rate) for _, text in self.items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, min_item_chars: int = MIN_ITEM_CHARS):
+        self.short = [len(text) < min_item_chars for _, text in items]
+        self.items = [(item, plain(text).strip(" ") if short else plain(text)) for (item, text), short in zip(items, self.short, strict=True)]
+        self.budget = [0 if short else int(len(text) * error_rate) for (_, text), short in zip(self.items, self.short, strict=True)]
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, ((_, text), k) in enumerate(zip(self.items, self.budget, strict=True)):
             cuts = [i * len(text) // (k + 1) for i in range(k + 2)]
@@ -85,6 +96,8 @@ class ItemSearch:
             for last, places in self.automaton.iter(text):
                 for n, end in places:
                     k, m = self.budget[n], len(self.items[n][1])
+                    if self.short[n] and (_inside_word(text, last + 1 - m) or _inside_word(text, last + 1)):
+                        continue
                     start = max(0, last + 1 - end - k)
                     stop = last + 1 - end + m + k
                     own = windows.setdefault(n, [])
@@ -106,12 +119,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                          min_item_chars: int = MIN_ITEM_CHARS, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per document and benchmark item in it: id, `item_id`, `distance` (edits) and `end` (code points).
 
-    Case and the kind of white space don't count as edits. Items without an id or with fewer than
-    `min_item_chars` characters are no evidence of a leak and are not searched. Null texts hold nothing.
+    Case and the kind of white space don't count as edits. Items with fewer than `min_item_chars` characters
+    must occur unedited, as whole words. Items without an id or a word are not searched. Null texts hold nothing.
     Documents without a hit have no row; repeated rows of a document give repeated hits.
     """
     items = (benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
-             .where(F.col("item").isNotNull() & (F.length("text") >= min_item_chars)).distinct())
+             .where(F.col("item").isNotNull() & F.rlike("text", F.lit(WORD))).distinct())
     chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-chars // block_chars))
     spark = docs.sparkSession
@@ -122,7 +135,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
         @F.pandas_udf("array<struct<item_id: bigint, distance: int, end: int>>")
         def hits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            search = ItemSearch(sent.value, error_rate)
+            search = ItemSearch(sent.value, error_rate, min_item_chars)
             for texts in batches:
                 yield texts.map(lambda t: [{"item_id": i, "distance": d, "end": e} for i, d, e in search.find(t)])
 
