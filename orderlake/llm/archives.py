@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import json
 import struct
 import uuid
@@ -229,7 +230,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
 
 def _records(data: bytes) -> Iterator[tuple]:
-    for fields, http, payload in parse_records(gzip.decompress(data)):
+    # gzip.decompress copies all that is left of the data for every record.
+    for fields, http, payload in parse_records(gzip.GzipFile(fileobj=io.BytesIO(data)).read()):
         size = int(next(h.split(b": ")[1] for h in http.split(b"\r\n") if h.startswith(b"Content-Length")))
         digest = fields["WARC-Payload-Digest"][5:]
         refers = fields.get("WARC-Refers-To")
