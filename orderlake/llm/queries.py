@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import archives, bpe, decontamination, licenses, line_dedup, quality_model, quality_rules, secrets, sharding, simhash
+from orderlake.llm import (archives, bpe, collocations, decontamination, licenses, line_dedup, passages, quality_model,
+                           quality_rules, secrets, sharding, simhash)
 from orderlake.session import fresh_folder
 from orderlake.sources.tables import read_table
 
@@ -105,3 +106,14 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines per document, how many went because another document holds them, and a digest of the rest."""
     return line_dedup.dedup_lines(_texts(spark, root)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words per document, how many went because an earlier document holds the passage, and a digest of the rest."""
+    return passages.drop_repeated_passages(_texts(spark, root)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("text"), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words keep each other's company most."""
+    return collocations.collocations(read_table(spark, root, "documents"))
