@@ -106,15 +106,18 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     spark = docs.sparkSession
     id_type = docs.schema[id_col].dataType
-    version = F.xxhash64(text_col)  # tells rows with one id but different texts apart
-    texts = docs.select(F.col(id_col).alias("id"), version.alias("version"), F.col(text_col).alias("text"))
+    # A hash of the text tells rows with one id but different texts apart.
+    marked = docs.withColumns({"__id": F.col(id_col), "__version": F.xxhash64(text_col), "__text": F.col(text_col)}).drop(id_col, text_col)
+    # Both joins of texts read this selection, so Spark shuffles them once.
+    known = marked.where("__id is not null")
+    texts = known.select("__id", "__version", "__text")
 
     @F.pandas_udf("array<struct<minimiser: bigint, first: int, windows: int>>")
     def stretch(column: pd.Series) -> pd.Series:
         return column.map(lambda t: list(zip(*(a.tolist() for a in stretches(words_of(t), window)))))
 
     path = fresh_folder(spark, "passages")
-    (texts.where("id is not null").select("id", "version", F.inline(stretch("text"))).write.parquet(path))
+    texts.select(F.col("__id").alias("id"), F.col("__version").alias("version"), F.inline(stretch("__text"))).write.parquet(path)
     found = spark.read.parquet(path)
     shared = (found.groupBy("minimiser").agg(F.min("id").alias("a"), F.max("id").alias("b"), F.sum("windows").alias("n"))
               .where("a <> b").select("minimiser", (F.col("n") > bucket_windows).alias("hot")))
@@ -129,8 +132,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pd.Series(list(map(cut, column, lists)))
 
     def packed(hot: bool) -> DataFrame:
-        return (texts.join(wanted.where(F.col("hot") == hot).drop("hot"), ["id", "version"])
-                .select("id", "version", F.inline(pack("text", "stretches"))))
+        return (texts.join(wanted.where(F.col("hot") == hot), (F.col("__id") == F.col("id")) & (F.col("__version") == F.col("version")))
+                .select("id", "version", F.inline(pack("__text", "stretches"))))
 
     spans = T.StructType([T.StructField("id", id_type), T.StructField("version", T.LongType()),
                           T.StructField("first", T.LongType()), T.StructField("words", T.LongType())])
@@ -172,8 +175,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             return b" ".join(kept).decode("utf-8", "surrogatepass"), len(words), len(words) - len(kept)
         return pd.DataFrame(list(map(rest, column, lists)), columns=["text", "n_words", "n_removed"])
 
-    marked = docs.withColumns({"__id": F.col(id_col), "__version": version})
-    joined = marked.join(gone, (F.col("__id") == gone["id"]) & (F.col("__version") == gone["version"]), "left").drop(gone["id"], gone["version"])
-    kept = joined.withColumn("__kept", keep(F.col(text_col), F.col("__gone")))
-    return kept.select(*others(docs, text_col, "n_words", "n_removed"), F.col("__kept.text").alias(text_col),
-                       "__kept.n_words", "__kept.n_removed")
+    joined = known.join(gone, (F.col("__id") == gone["id"]) & (F.col("__version") == gone["version"]), "left").drop(gone["id"], gone["version"])
+    every = joined.unionByName(marked.where("__id is null").withColumn("__gone", F.lit(None).cast(gone.schema["__gone"].dataType)))
+    kept = every.withColumn("__kept", keep("__text", "__gone"))
+    return kept.select(F.col("__id").alias(id_col), *others(docs, id_col, text_col, "n_words", "n_removed"),
+                       F.col("__kept.text").alias(text_col), "__kept.n_words", "__kept.n_removed")
