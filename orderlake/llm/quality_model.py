@@ -2,8 +2,7 @@
 
 Training follows the regularised leader (FTRL-proximal): weights exist only for
 n-grams that have earned them, so the model stays sparse. A bounded sample of
-labelled texts is dealt to a few groups; each group trains its own weights and
-the model is their mean. Scoring is a sparse dot product per text.
+labelled texts trains one model in one task. Scoring is a sparse dot product per text.
 """
 
 from __future__ import annotations
@@ -24,19 +23,14 @@ from orderlake.llm.columns import others
 _WORDS = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 BITS = 18
 TRAINING_ROWS = 8_000
-GROUPS = 8
 
 
 def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """(places, values) of a text's words and word pairs; the squares of the values add up to 1.
-
-    A pair's place depends on the difference of its words' hashes, so a word repeated at once is
-    the same feature whatever the word.
-    """
+    """(places, values) of a text's words and word pairs; the squares of the values add up to 1."""
     words = np.array([*map(crc32, _WORDS.findall((text or "").encode("utf-8", "surrogatepass")))], np.uint64)
     if not len(words):
         return np.empty(0, np.int64), np.empty(0)
-    pairs = (words[1:] - words[:-1]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITS)
+    pairs = (words[:-1] << np.uint64(32) | words[1:]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BITS)
     places, counts = np.unique(np.concatenate([words & np.uint64((1 << BITS) - 1), pairs]).astype(np.int64), return_counts=True)
     return places, np.sqrt(counts / counts.sum())
 
@@ -45,14 +39,18 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 class Leader:
     """Settings of the training: learning rate, its smoothing, both penalties and passes over the rows."""
 
-    rate: float = 0.5
+    rate: float = 2.0
     smoothing: float = 1.0
-    l1: float = 0.02
-    l2: float = 0.1
-    passes: int = 3
+    l1: float = 0.005
+    l2: float = 0.01
+    passes: int = 20
 
     def train(self, rows: list[tuple[np.ndarray, np.ndarray]], labels: list[int]) -> np.ndarray:
-        """Weights by place; the last one is the constant term."""
+        """Weights by place; the last one is the constant term.
+
+        Both labels weigh alike in sum. So a text of words that were never seen isn't good merely because most texts are.
+        """
+        share = [len(labels) / 2 / max(labels.count(label), 1) for label in (0, 1)]
         z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
         def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -64,7 +62,7 @@ class Leader:
             for (places, values), label in zip(rows, labels, strict=True):
                 at, x = np.append(places, 1 << BITS), np.append(values, 1.0)
                 w = weights(at)
-                g = (_chance(w @ x) - label) * x
+                g = share[label] * (_chance(w @ x) - label) * x
                 grown = np.sqrt(n[at] + g * g) - np.sqrt(n[at])
                 z[at] += g - grown / self.rate * w
                 n[at] += g * g
@@ -95,8 +93,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         own = leader.train([features(t) for t in rows["text"]], rows["label"].tolist())
         return pd.DataFrame({"weights": [own.astype(np.float32).tobytes()]})
 
-    groups = sample.groupBy(F.pmod("place", F.lit(GROUPS)).alias("group")).applyInPandas(weights, "weights binary").collect()
-    return np.mean([np.frombuffer(g["weights"], np.float32) for g in groups] or [np.zeros((1 << BITS) + 1, np.float32)], axis=0)
+    trained = sample.groupBy(F.lit(0).alias("all")).applyInPandas(weights, "weights binary").first()
+    return np.frombuffer(trained["weights"], np.float32) if trained else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def with_scores(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
