@@ -16,6 +16,7 @@ from orderlake.session import fresh_folder
 from orderlake.sources.change_log import stream_stored_change_log
 from orderlake.sources.lake import read_typed_lake as read_typed
 from orderlake.sources.tables import read_bronze, read_change_log, table_path
+from orderlake.streaming import assembly
 from orderlake.streaming import current_state as cs
 from orderlake.streaming import ingest
 from orderlake.streaming import running, transitions
@@ -66,9 +67,9 @@ def read_typed_lake(spark: SparkSession, root: str, entity: str = "orders") -> D
     return read_typed(spark, run_ingest(spark, root), entity)
 
 
-def _run_state(spark: SparkSession, root: str, views: dict | None = None) -> str:
+def _run_state(spark: SparkSession, root: str, totals: dict | None = None) -> str:
     work = fresh_folder(spark, "current-state")
-    q = cs.start_current_state(_log_stream(spark, root), f"{work}/state", f"{work}/checkpoint", views, DRAIN)
+    q = cs.start_current_state(_log_stream(spark, root), f"{work}/state", f"{work}/checkpoint", totals, DRAIN)
     q.awaitTermination()
     return f"{work}/state"
 
@@ -81,33 +82,36 @@ def merge_current_state(spark: SparkSession, root: str) -> DataFrame:
 
 def running_gmv(spark: SparkSession, root: str) -> DataFrame:
     """Orders and GMV per UTC+7 business day, updated every micro-batch from current orders."""
-    out = _run_state(spark, root, {"running_gmv": running.running_gmv_view})
-    return cs.read_view(spark, out, "running_gmv")
+    out = _run_state(spark, root, {"gmv": running.RUNNING_GMV})
+    return cs.read_totals(spark, out, "gmv", running.RUNNING_GMV)
 
 
 def running_sales_by_city_stream(spark: SparkSession, root: str) -> DataFrame:
     """Orders and GMV per customer city, updated every micro-batch from current orders."""
     customers = current_rows(read_bronze(spark, root, "customer"), "customer", ["customer_id", "city"])
-    out = _run_state(spark, root, {"sales_by_city": running.sales_by_city_view(customers)})
-    return cs.read_view(spark, out, "sales_by_city")
+    by_city = running.sales_by_city(customers)
+    return cs.read_totals(spark, _run_state(spark, root, {"city": by_city}), "city", by_city)
 
 
 def sales_by_time_window_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly orders, units and GMV over the change stream with a one-day lateness allowance."""
+    """Hourly orders, units and GMV over the change stream, each order counted once."""
     work = fresh_folder(spark, "hourly-sales")
-    q = running.start_complete_to_parquet(running.hourly_sales_stream(_log_stream(spark, root)),
-                                          f"{work}/out", f"{work}/checkpoint", DRAIN)
-    q.awaitTermination()
-    return running.read_complete_result(spark, f"{work}/out")
+    running.start_hourly_sales(_log_stream(spark, root), f"{work}/out", f"{work}/checkpoint", DRAIN).awaitTermination()
+    return cs.read_totals(spark, f"{work}/out", "hourly_sales", running.hourly_sales())
 
 
 def dedupe_replayed_rows_stream(spark: SparkSession, root: str) -> DataFrame:
     """Change events without redelivered or replayed copies, within a one-day horizon."""
     work = fresh_folder(spark, "dedupe-stream")
-    q = running.start_to_parquet(running.replay_free_events_stream(_log_stream(spark, root)),
-                                 f"{work}/out", f"{work}/checkpoint", DRAIN)
-    q.awaitTermination()
-    return spark.read.parquet(f"{work}/out")
+    running.start_replay_filter(_log_stream(spark, root), f"{work}/out", f"{work}/checkpoint", DRAIN).awaitTermination()
+    return running.read_replay_free(spark, f"{work}/out")
+
+
+def assemble_orders_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Orders brought together with customer, product, shipment and payment as these stream in; what is missing."""
+    work = fresh_folder(spark, "assemble-stream")
+    assembly.start_order_assembly(_log_stream(spark, root), f"{work}/out", f"{work}/checkpoint", DRAIN).awaitTermination()
+    return assembly.read_assembled_orders(spark, f"{work}/out")
 
 
 def enrich_orders_stream(spark: SparkSession, root: str, ingest_date: str | None = None) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import tempfile
+from pathlib import Path
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.envelope import LANDED, classify_messages
 from orderlake.operators.events import change_events
 from orderlake.operators.state import latest_row_state
+from orderlake.schemas import CHANGE_LOG_SCHEMA
 from orderlake.sources.change_log import stream_change_log_files
 from orderlake.streaming import current_state as cs
 from orderlake.streaming import ingest, running
@@ -88,12 +90,12 @@ def test_current_state_equals_batch_latest_state(spark, made_up):
     work = tempfile.mkdtemp(prefix="state-")
     src = f"{work}/src"
     _write_files(made_up, src, 4)
-    views = {"running_gmv": running.running_gmv_view}
+    views = {"running_gmv": running.RUNNING_GMV}
     cs.start_current_state(_stream(spark, src), f"{work}/state", f"{work}/ckpt", views, DRAIN).awaitTermination()
     got = cs.read_state(spark, f"{work}/state").select("table_name", "key_value", "lsn", "op", "row")
     want = latest_row_state(change_events(made_up))
     assert_same_rows(got.collect(), want.collect())
-    gmv = cs.read_view(spark, f"{work}/state", "running_gmv").collect()
+    gmv = cs.read_totals(spark, f"{work}/state", "running_gmv", running.RUNNING_GMV).collect()
     assert {(r.business_date.isoformat(), r.orders, r.gmv) for r in gmv} == {("2026-01-03", 6, 62)}
     # A restart with nothing new changes nothing; replaying the same files again changes nothing.
     _write_files(made_up, src, 2, seed=5)
@@ -102,31 +104,49 @@ def test_current_state_equals_batch_latest_state(spark, made_up):
                      .collect(), want.collect())
 
 
-def _write_in_append_order(log, folder, parts):
-    """Files holding consecutive append-time ranges, written oldest first, as a log is read."""
-    lo, hi = log.agg(F.min("timestamp"), F.max("timestamp")).first()
-    width = (hi - lo) / parts
-    for i in range(parts):
-        start, end = lo + width * i, lo + width * (i + 1)
-        part = log.where((F.col("timestamp") >= F.lit(start)) &
-                         ((F.col("timestamp") < F.lit(end)) if i < parts - 1 else F.lit(True)))
-        part.coalesce(1).write.mode("append").parquet(folder)
+def _order(key, lsn, day, total="10", op="c"):
+    """A made-up order message: committed and appended on a day of January 2026."""
+    at = dt.datetime(2026, 1, day, 12, tzinfo=dt.timezone.utc)
+    payload = {"op": op, "after": {"order_id": key, "quantity": "2", "total_amount": total, "date": "2026-01-03"},
+               "source": {"table": "bronze_orders_raw", "lsn": lsn, "ts_ms": int(dt.datetime(
+                   2026, 1, 1, 12, tzinfo=dt.timezone.utc).timestamp() * 1000)}}
+    return None, json.dumps({"payload": payload}).encode(), "data_lake.public.bronze_orders_raw", 0, lsn * 100 + day, at, 0
 
 
-def test_replay_free_stream_keeps_one_row_per_version(spark, made_up):
+def _files(spark, folder, *parts):
+    """One log file per part, read in this order."""
+    for part in parts:
+        spark.createDataFrame(list(part), CHANGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_an_order_read_again_days_later_counts_once(spark):
+    work = tempfile.mkdtemp(prefix="hourly-")
+    _files(spark, f"{work}/src", [_order("A", 1, 1), _order("B", 2, 1, "bad")], [_order("C", 3, 1)], [_order("D", 4, 9)],
+           [_order("A", 1, 9), _order("B", 5, 9, "7", "r"), _order("C", 0, 9, "1")])
+    running.start_hourly_sales(_stream(spark, f"{work}/src"), f"{work}/out", f"{work}/ckpt", DRAIN, buckets=3).awaitTermination()
+    got = cs.read_totals(spark, f"{work}/out", "hourly_sales", running.hourly_sales()).collect()
+    assert [(r.window_start.hour, r.orders, r.units, r.gmv) for r in got] == [(12, 4, 8, 21)]  # C's earlier version came last
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (1, 2, 0), (2, 0, 1)])
+def test_files_in_any_order_lose_no_event(spark, order):
     work = tempfile.mkdtemp(prefix="dedupe-")
-    _write_in_append_order(made_up, f"{work}/src", 3)
-    q = running.start_to_parquet(running.replay_free_events_stream(_stream(spark, f"{work}/src")),
-                                 f"{work}/out", f"{work}/ckpt", DRAIN)
-    q.awaitTermination()
-    out = spark.read.parquet(f"{work}/out")
-    ev = change_events(made_up)
-    assert out.select("table_name", "lsn").distinct().count() == ev.select("table_name", "lsn").distinct().count()
-    # Only a copy appended more than 24 hours after the version's first copy may come through again.
-    late = (ev.withColumn("first", F.min("timestamp").over(Window.partitionBy("table_name", "lsn")))
-            .where(F.col("timestamp") > F.col("first") + F.expr("INTERVAL 24 HOURS")).count())
-    extra = out.count() - out.select("table_name", "lsn").distinct().count()
-    assert 0 <= extra <= late
+    parts = [[_order("A", 1, 1), _order("A", 1, 1)], [_order("B", 2, 4), _order("A", 1, 2)], [_order("C", 3, 9), _order("B", 2, 4)]]
+    _files(spark, f"{work}/src", *(parts[i] for i in order))
+    running.start_replay_filter(_stream(spark, f"{work}/src"), f"{work}/out", f"{work}/ckpt", DRAIN).awaitTermination()
+    assert sorted(r.lsn for r in running.read_replay_free(spark, f"{work}/out").collect()) == [1, 2, 3]
+
+
+def test_a_small_batch_writes_only_its_own_buckets(spark):
+    root = tempfile.mkdtemp(prefix="buckets-")
+    merge = cs.KeyedMerge(root, {"gmv": running.RUNNING_GMV}, buckets=8)
+    merge(spark.createDataFrame([_order(f"o{i}", i, 1) for i in range(60)], CHANGE_LOG_SCHEMA), 0)
+    merge(spark.createDataFrame([_order("o7", 100, 2, "15")], CHANGE_LOG_SCHEMA), 1)
+    merge(spark.createDataFrame([_order("o8", 101, 2, op="c")], CHANGE_LOG_SCHEMA), 1)  # the batch is done already
+    assert len(list(Path(root, "rows", f"{0:012d}").glob("bucket=*"))) == 8
+    assert len(list(Path(root, "rows", f"{1:012d}").glob("bucket=*"))) == 1
+    got = cs.read_totals(spark, root, "gmv", running.RUNNING_GMV).collect()
+    assert [(r.orders, r.gmv) for r in got] == [(60, 605)]
 
 
 def test_transitions_stream_equals_batch_walk(spark):
