@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import business_date
+from orderlake.functions.jsonvalue import variant_text
 from orderlake.functions.text import integer_text
+from orderlake.operators.sequence import as_of
 from orderlake.schemas import ENTITIES, ORDERS
 
 ORDER_FACT_COLUMNS = ("order_id", "date", "customer_id", "shipping_id", "product_id", "quantity", "item_price",
@@ -131,3 +133,29 @@ def payment_reconciliation(enriched: DataFrame) -> DataFrame:
     return enriched.select(
         "order_id", "payments", "paid_payments", "paid_amount", "total_amount",
         (F.col("paid_amount") - F.col("total_amount")).alias("difference"))
+
+
+def enriched_orders_as_of(events: DataFrame) -> DataFrame:
+    """Each order of the change log with the customer and product facts that held when it was placed.
+
+    `events` is the output of `events.change_events`. An order is placed with its first creation or snapshot; orders
+    deleted later stay in. Its customer's city and its product's name, category and price come from the last version
+    committed before it, and are null if there was none or it was a delete. Later changes never alter a row.
+    """
+    def text(name: str) -> Column:
+        return variant_text(F.try_element_at("after", F.lit(name))).alias(name)
+
+    placed = (events.where((F.col("entity") == ORDERS.name) & F.col("op").isin("c", "r"))
+              .select(F.col("key_value").alias("order_id"), "lsn", "ts_ms", text("customer_id"), text("product_id"), text("total_amount"))
+              .groupBy("order_id").agg(F.min_by(F.struct("lsn", "ts_ms", "customer_id", "product_id", "total_amount"), "lsn").alias("o"))
+              .select("order_id", "o.*"))
+
+    def history(entity: str, key: str) -> DataFrame:
+        return events.where(F.col("entity") == entity).select(F.col("key_value").alias(key), "lsn", "after")
+
+    facts = F.struct(text("product_name"), text("category"), text("base_price"))
+    rows = as_of(placed, history("customer", "customer_id"), "customer_id", "lsn", text("city"), "city")
+    rows = as_of(rows, history("product", "product_id"), "product_id", "lsn", facts, "product")
+    return rows.select("order_id", "lsn", F.timestamp_millis("ts_ms").alias("ordered_at"), "customer_id", "city", "product_id",
+                       "product.product_name", "product.category", integer_text(F.col("product.base_price")).alias("base_price"),
+                       integer_text("total_amount").alias("total_amount"))

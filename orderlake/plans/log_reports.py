@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import business_date
 from orderlake.functions.jsonvalue import variant_text
 from orderlake.functions.text import integer_text
-from orderlake.operators import lifecycle, monitoring, state
+from orderlake.operators import lifecycle, monitoring, orders, state
 from orderlake.operators.envelope import LANDED, classify_messages
 from orderlake.operators.events import change_events, last_version_per_key
 from orderlake.schemas import ORDERS
@@ -84,6 +84,11 @@ def payment_settlement_times(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.payment_settlement_times(_events(spark, root))
 
 
+def enrich_orders_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Every order with the customer and product facts that held when it was placed."""
+    return orders.enriched_orders_as_of(_events(spark, root))
+
+
 def change_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Message counts per topic, UTC hour and change type."""
     return monitoring.change_volume_hourly(read_change_log(spark, root))

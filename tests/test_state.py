@@ -155,8 +155,8 @@ def test_dedupe_replayed_records(made_up):
 def test_with_neighbor_matches_plain_lag(spark):
     rows = [("k1" if i % 5 else "k2", i * 7, i % 3) for i in range(200)] + [("k3", 5, 9)]
     df = spark.createDataFrame(rows, "k string, pos long, v int")
-    prev = with_neighbor(df, ["k"], ["pos"], F.col("v"), "p", buckets=7).collect()
-    nxt = with_neighbor(df, ["k"], ["pos"], F.col("v"), "n", direction="next", buckets=7).collect()
+    prev = with_neighbor(df, ["k"], ["pos"], F.col("v"), "p", rows_per_bucket=7).collect()
+    nxt = with_neighbor(df, ["k"], ["pos"], F.col("v"), "n", direction="next", rows_per_bucket=7).collect()
     by_key = defaultdict(list)
     for k, pos, v in rows:
         by_key[k].append((pos, v))
