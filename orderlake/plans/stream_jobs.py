@@ -8,6 +8,8 @@ the same `start_*` functions run with a processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from orderlake.operators.orders import current_rows
 from orderlake.session import fresh_folder
 from orderlake.sources.change_log import stream_stored_change_log
 from orderlake.sources.lake import read_typed_lake as read_typed
+from orderlake.sources.lake_files import Lake
 from orderlake.sources.tables import read_bronze, read_change_log, table_path
 from orderlake.streaming import assembly
 from orderlake.streaming import current_state as cs
@@ -62,6 +65,26 @@ def backfill_day(spark: SparkSession, root: str, day: str = "2026-02-15", hour:
     return ingest.read_lake_day(spark, lake, day)
 
 
+def repair_lake_day(spark: SparkSession, root: str, day: str = "2026-02-28", live_start: str = "2026-03-01 00:00:00",
+                    live_date: str = "2026-04-01") -> DataFrame:
+    """Repair a day that the live job missed, in its own lake, and return the records as one reader sees them.
+
+    The live job starts at the log's end as of `live_start` (UTC) and stamps `live_date`; then `day` is backfilled.
+    """
+    work = fresh_folder(spark, "repair")
+    lake, checkpoint, log = f"{work}/lake", f"{work}/checkpoint", read_change_log(spark, root)
+    ended = log.where(F.col("timestamp") < F.lit(live_start).cast("timestamp"))
+    starts = ingest.start_positions_latest(spark, ended, checkpoint)
+    ingest.start_ingest_stream(_log_stream(spark, root), lake, checkpoint, live_date, DRAIN, start_positions=starts).awaitTermination()
+    ingest.backfill_day(log, lake, day)
+    return ingest.read_lake(spark, lake)
+
+
+def compact_lake(lake: Lake) -> DataFrame:
+    """Merge the small files that frequent commits leave in a lake; files and records per entity and ingest date."""
+    return lake.merge_small_files(f"merge-{uuid.uuid4().hex[:12]}")
+
+
 def read_typed_lake(spark: SparkSession, root: str, entity: str = "orders") -> DataFrame:
     """Land the log, then read one entity's records back with declared types."""
     return read_typed(spark, run_ingest(spark, root), entity)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from orderlake.functions.text import integer_text
 from orderlake.schemas import AUDIT_COLUMNS, ENTITIES
+from orderlake.sources.lake_files import Lake
 
 LINEAGE = ("op", "db", "schema", "table_name", "_ingest_date")
 
@@ -54,11 +55,6 @@ def typed_record_columns(entity: str, rec: str = "r") -> list[Column]:
 
 
 def read_typed_lake(spark: SparkSession, lake_path: str, entity: str) -> DataFrame:
-    """One typed row per landed record of `entity`; only that entity's folders are scanned."""
-    line = T.StructType([
-        T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()), T.StructField("record", record_schema(entity)),
-        T.StructField("entity", T.StringType()), T.StructField("ingest_date", T.DateType()),
-    ])
-    lines = spark.read.schema(line).json(lake_path).where((F.col("entity") == entity) & F.col("topic").isNotNull())
+    """One typed row per landed record of `entity`; only that entity's files are read."""
+    lines = Lake(spark, lake_path).read(record_schema(entity), [entity])
     return lines.select(*typed_record_columns(entity, "record"))

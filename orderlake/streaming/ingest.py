@@ -1,23 +1,24 @@
 """Landing the change log as a JSON lake: the continuous job and the one-day backfill.
 
-Layout: `<lake>/entity=<entity>/ingest_date=<YYYY-MM-DD>/part-*.json`, one
-JSON line per message: `{"topic", "partition", "offset", "record": {...}}`.
-`record` is the lake record (lineage fields, then the row image); the Kafka
-coordinates beside it let a record be traced to its message and ordered.
-Rejected messages land as entity `rejects` with their reason and raw value.
-
-The continuous job is one streaming query with one file sink: every
-micro-batch commits its files and its source offsets together through the
-checkpoint, so a restart neither loses nor repeats rows. Readers of a
-streaming lake go through the sink's `_spark_metadata` log and see committed
-files only. A backfill writes a separate lake root, because the batch files
-it overwrites would be invisible to readers of the streaming root's log.
+One JSON line per message, by entity and ingest date: `{"topic", "partition",
+"offset", "record": {...}}`. `record` is the lake record (lineage fields, then
+the row image); the Kafka coordinates beside it let a record be traced to its
+message and ordered. Rejected messages land as entity `rejects` with their
+reason and raw value.
+
+Each micro-batch is one commit of the lake (see `sources.lake_files`), named
+after the stream's checkpoint and the batch, so a batch that is run again
+neither loses nor repeats rows. A backfill lands in the same lake. What it
+lands replaces the same messages wherever they lay before, so readers see each message once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,10 @@ from orderlake.config import IngestConfig
 from orderlake.functions.dates import BUSINESS_OFFSET_HOURS
 from orderlake.operators.envelope import classify_messages, lake_rows, tap_rows
 from orderlake.schemas import ENTITIES, LAKE_TOPICS
+from orderlake.sources.lake_files import REJECTS, Lake
 from orderlake.sources.tables import path_status
 from orderlake.sources.change_log import after_positions, log_end_positions, positions_from_instant
 
-LAKE_LINE_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("record", T.StringType()),
-    T.StructField("entity", T.StringType()),
-    T.StructField("ingest_date", T.DateType()),
-])
-
 _DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
@@ -91,9 +84,16 @@ def start_ingest_stream(log_stream: DataFrame, lake_path: str, checkpoint: str,
     day = F.lit(ingest_date).cast("date") if ingest_date else None
     rows = lake_rows(classify_messages(stream, ingest_date=day, offset_hours=offset_hours, lake_topics=lake_topics,
                                        accept_bare_envelopes=accept_bare_envelopes))
-    writer = (rows.writeStream.format("json").outputMode("append")
-              .partitionBy("entity", "ingest_date")
-              .option("path", lake_path).option("checkpointLocation", checkpoint)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        stream_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+        lake, name = Lake(spark, lake_path), f"live-{stream_id}-{batch_id:012d}"
+        if not lake.has(name):
+            lake.write(batch, name)
+            lake.commit(name, [name])
+
+    writer = (rows.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
               .trigger(**(trigger or {"processingTime": "5 seconds"})))
     if query_name:
         writer = writer.queryName(query_name)
@@ -101,15 +101,17 @@ def start_ingest_stream(log_stream: DataFrame, lake_path: str, checkpoint: str,
 
 
 def start_from_config(log_stream: DataFrame, lake_path: str, checkpoint: str, config: IngestConfig,
-                      log_snapshot: DataFrame | None = None) -> StreamingQuery:
+                      log_snapshot: DataFrame | None = None, positioned: bool = False) -> StreamingQuery:
     """Start the continuous landing job with validated parameters (normal mode).
 
-    A Kafka stream chooses its start itself: open it with `starting=config.starting`. For a log of files pass
-    `log_snapshot`, a bounded read of the same files: a `latest` start skips what it holds at the first start,
-    and a restart goes on where the job stopped.
+    A Kafka stream chooses its start itself: open it with `starting=config.starting` and pass `positioned`. For a log
+    of files pass `log_snapshot`, a bounded read of the same files: a `latest` start skips what it holds at the first
+    start, and a restart goes on where the job stopped. Without either, a `latest` start would land the whole log, so it raises.
     """
     if config.mode != "normal":
         raise ValueError("a backfill is a bounded batch run: use backfill_from_config")
+    if config.starting == "latest" and log_snapshot is None and not positioned:
+        raise ValueError("a latest start needs log_snapshot, or a stream that is positioned already")
     starts = None
     if log_snapshot is not None and config.starting == "latest":
         starts = start_positions_latest(log_stream.sparkSession, log_snapshot, checkpoint)
@@ -134,28 +136,21 @@ def start_console_tap(log_stream: DataFrame, checkpoint: str, trigger: dict | No
             .trigger(**(trigger or {"processingTime": "5 seconds"})).start())
 
 
-def read_lake(spark: SparkSession, lake_path: str, entities: tuple[str, ...] = tuple(ENTITIES)) -> DataFrame:
-    """Landed lines of a lake root with partition pruning on `entity` (rejects excluded by default)."""
-    return (spark.read.schema(LAKE_LINE_SCHEMA).json(lake_path)
-            .where(F.col("entity").isin(*entities) & F.col("topic").isNotNull())
-            .select("topic", "partition", "offset", "entity", "ingest_date", "record"))
+def read_lake(spark: SparkSession, lake_path: str, entities: tuple[str, ...] = tuple(ENTITIES),
+              days: Sequence[str] | None = None) -> DataFrame:
+    """Landed records of a lake (rejects excluded by default); files of other entities and days aren't opened."""
+    return Lake(spark, lake_path).read(entities=entities, days=days)
 
 
-REJECT_SCHEMA = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("record", T.StructType([T.StructField("reason", T.StringType()),
-                                          T.StructField("timestamp", T.StringType()),
-                                          T.StructField("value_base64", T.StringType())])),
-    T.StructField("entity", T.StringType()), T.StructField("ingest_date", T.DateType()),
-])
+REJECT_RECORD = T.StructType([T.StructField("reason", T.StringType()), T.StructField("timestamp", T.StringType()),
+                              T.StructField("value_base64", T.StringType())])
 
 
 def read_rejects(spark: SparkSession, lake_path: str) -> DataFrame:
     """Rejected messages landed in a lake root, with the reason and the raw value (text when valid UTF-8)."""
     raw = F.unbase64(F.col("record.value_base64"))
     text = raw.cast("string")
-    return (spark.read.schema(REJECT_SCHEMA).json(lake_path).where("entity = 'rejects' and topic is not null")
+    return (Lake(spark, lake_path).read(REJECT_RECORD, [REJECTS])
             .select("topic", "partition", "offset", "ingest_date", F.col("record.reason").alias("reason"),
                     F.to_timestamp(F.col("record.timestamp")).alias("timestamp"),
                     F.when(F.is_valid_utf8(text), text).alias("value_text"), raw.alias("value")))
@@ -178,9 +173,9 @@ def backfill_day(log: DataFrame, lake_path: str, day: str, hour: int = 0,
     partition the replay starts at the first message appended at or after the
     instant. Records whose shifted date is `day`, and records without a date,
     are written with ingest date `day`; rejects of the run land beside them.
-    Every entity's partition of the day, and that of the rejects, gets an empty
-    line, which readers skip. So dynamic partition overwrite replaces the whole
-    day, entities without records in this run included, and no other day.
+
+    One commit replaces everything that an earlier backfill of the day landed, and takes the same messages out of
+    the files of other runs. Only files whose offsets overlap with the backfill's are searched.
     """
     start = backfill_start_instant(day, hour, offset_hours)
     start_ms = int(start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
@@ -188,12 +183,26 @@ def backfill_day(log: DataFrame, lake_path: str, day: str, hour: int = 0,
     replay = after_positions(log, positions_from_instant(log, instant))
     rows = lake_rows(classify_messages(replay, backfill_day=day, offset_hours=offset_hours, lake_topics=lake_topics,
                                        accept_bare_envelopes=accept_bare_envelopes))
-    empty = (log.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, (*ENTITIES, "rejects")))).alias("entity"))
-             .select(*(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("topic", "partition", "offset", "record")),
-                     "entity", F.lit(day).cast("date").alias("ingest_date")))
-    (rows.unionByName(empty).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("entity", "ingest_date").json(lake_path))
+    spark = log.sparkSession
+    lake, name = Lake(spark, lake_path), f"backfill-{day}-{uuid.uuid4().hex[:12]}"
+    lake.write(rows, name)
+    place = ["topic", "partition", "offset"]
+    landed = lake.written(name).where(F.col("entity") != REJECTS).select(*place)
+    spans = landed.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    earlier = F.col("path").startswith(f"data/backfill-{day}-")
+    valid = lake.files()
+    overlapping = (valid.where(~earlier & (F.col("entity") != REJECTS)).join(spans, ["topic", "partition"])
+                   .where("first_offset <= high and last_offset >= low"))
+
+    def mark(lines: DataFrame) -> DataFrame:
+        at = F.from_json("value", "topic string, partition int, offset long")
+        return (lines.select("*", at.alias("at")).select(*lines.columns, "at.*")
+                .join(landed.withColumn("gone", F.lit(True)), place, "left").select(*lines.columns, F.coalesce("gone", F.lit(False)).alias("gone")))
+
+    rest = f"beside-{name}"  # what other runs landed stays theirs when the day is replaced again
+    moved = lake.rewrite_without(overlapping, mark, rest)
+    lake.commit(name, [name, rest], moved.unionByName(valid.where(earlier).select("path")))
 
 
 def read_lake_day(spark: SparkSession, lake_path: str, day: str) -> DataFrame:
-    return read_lake(spark, lake_path).where(F.col("ingest_date") == F.lit(day).cast("date"))
+    return read_lake(spark, lake_path, days=[day])

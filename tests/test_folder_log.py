@@ -50,6 +50,12 @@ def test_configured_start(spark, tmp_path):
     assert new > 0 and landed("latest") == new
 
 
+def test_a_latest_start_needs_to_know_the_end_of_the_log(spark, tmp_path):
+    read_change_log(spark, data_dir("sf0.001")).write.parquet(f"{tmp_path}/log")
+    with pytest.raises(ValueError, match="log_snapshot"):
+        ingest.start_from_config(stream_stored_change_log(spark, f"{tmp_path}/log"), f"{tmp_path}/lake", f"{tmp_path}/ckpt", IngestConfig())
+
+
 def test_unreadable_commits_raise(spark, tmp_path):
     assert latest_committed(spark, str(tmp_path), "state") is None
     (tmp_path / "commits/state").mkdir(parents=True)

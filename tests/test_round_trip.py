@@ -11,6 +11,7 @@ from orderlake.operators.capture import snapshot_to_changes, to_change_messages
 from orderlake.operators.envelope import classify_messages, lake_rows
 from orderlake.schemas import ORDERS, bronze_schema
 from orderlake.sources.lake import read_typed_lake
+from orderlake.sources.lake_files import Lake
 
 
 def test_orders_round_trip_through_the_lake(spark):
@@ -23,8 +24,9 @@ def test_orders_round_trip_through_the_lake(spark):
     table = spark.createDataFrame(rows, bronze_schema(ORDERS))
     msgs = to_change_messages(snapshot_to_changes(table, "orders").withColumn("phase", F.lit(0)), "orders")
     lake = tempfile.mkdtemp(prefix="round-trip-") + "/lake"
-    (lake_rows(classify_messages(msgs, ingest_date=F.lit("2026-01-20").cast("date")))
-     .write.partitionBy("entity", "ingest_date").json(lake))
+    files = Lake(spark, lake)
+    files.write(lake_rows(classify_messages(msgs, ingest_date=F.lit("2026-01-20").cast("date"))), "made-up")
+    files.commit("made-up", ["made-up"])
     got = {r.order_id: r for r in read_typed_lake(spark, lake, "orders").collect()}
     assert set(got) == {"O1", "O2"}
     a, b = got["O1"], got["O2"]

@@ -57,7 +57,7 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, made_up):
     expected_canon = [(a, b, c, d, e, json.dumps(json.loads(f), sort_keys=True)) for a, b, c, d, e, f in expected.collect()]
     got_canon = [(a, b, c, d, e, json.dumps(json.loads(f), sort_keys=True)) for a, b, c, d, e, f in got.collect()]
     assert_same_rows(got_canon, expected_canon)
-    rejects = spark.read.schema(ingest.LAKE_LINE_SCHEMA).json(lake).where("entity = 'rejects'").count()
+    rejects = ingest.read_rejects(spark, lake).count()
     assert rejects == classify_messages(made_up).where(F.col("outcome").startswith("rejected_")).count()
 
 
