@@ -157,11 +157,12 @@ def classify_messages(log: DataFrame, ingest_date: Column | None = None, backfil
 
 
 def reject_record(df: DataFrame) -> Column:
-    """Record of a rejected message: its reason, append time and the raw value in base64."""
+    """Record of a rejected message: its reason, append time and the raw value and key in base64."""
     return F.create_map(
         F.lit("reason"), F.regexp_replace("outcome", "^rejected_", "").cast("variant"),
         F.lit("timestamp"), F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").cast("variant"),
         F.lit("value_base64"), F.base64("value").cast("variant"),
+        F.lit("key_base64"), F.base64("key").cast("variant"),
     )
 
 

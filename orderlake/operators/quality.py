@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import business_date
 from orderlake.functions.hashing import row_hash
 from orderlake.functions.jsonvalue import variant_text
-from orderlake.functions.text import integer_text
+from orderlake.functions.text import integer_text, largest_discount
 from orderlake.operators.events import last_version_per_key
 from orderlake.operators.orders import current_rows
 from orderlake.schemas import ENTITIES
@@ -114,7 +114,7 @@ def check_order_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
         "non_integer": F.count_if(~all_int),
         "bad_quantity": F.count_if((q < 1) | (q > 5)),
         "subtotal_mismatch": F.count_if(all_int & (s != F.try_multiply(q, p))),
-        "discount_over_cap": F.count_if(all_int & ((d < 0) | (d > F.floor(s / 5)))),
+        "discount_over_cap": F.count_if(all_int & ((d < 0) | (d > largest_discount(s)))),
         "total_mismatch": F.count_if(all_int & (t != s - d)),
         "null_customer": F.count_if(F.col("customer_id").isNull()),
         "orphan_customer": F.count_if(F.col("customer_id").isNotNull() & F.col("_c").isNull()),

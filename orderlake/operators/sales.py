@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.text import largest_discount
 from orderlake.operators.ranking import top_k_per_group
 
 
@@ -55,7 +56,7 @@ def top_products_per_category(enriched: DataFrame, k: int = 5) -> DataFrame:
 
 def discount_depth_by_category(enriched: DataFrame) -> DataFrame:
     """Mean discount rate per category, and orders at or above the cap of a fifth of the subtotal."""
-    cap = F.floor(F.col("subtotal") / 5)
+    cap = largest_discount("subtotal")
     usable = enriched.where(F.col("subtotal").isNotNull() & F.col("discount").isNotNull()
                             & (F.col("subtotal") > 0))
     return usable.groupBy("category").agg(

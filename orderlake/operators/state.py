@@ -142,6 +142,35 @@ def schema_drift(events: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_seen")))
 
 
+def field_changes(events: DataFrame) -> DataFrame:
+    """Every field whose value a version changed: one row per field, with the old and the new value.
+
+    All fields of the row image count but the audit columns, undeclared ones included. An absent field equals a null one.
+    Values are text as it is, or JSON text for numbers, booleans, lists and objects. The first version of a key and
+    one that follows a delete change nothing.
+    """
+    business = F.map_filter("after", lambda name, _: ~name.isin(list(AUDIT_COLUMNS)))
+    fields = F.map_filter(F.transform_values(business, lambda _, value: F.to_json(value)), lambda _, value: value != "null")
+    v = versions(events, "key_value", "ts_ms", "op", fields.alias("fields"))
+    v = with_neighbor(v, ["table_name", "key_value"], ["lsn"], F.struct("op", "fields"), "prev")
+    changed = v.where((F.col("op") != "d") & (F.col("prev.v.op") != "d")).select(
+        "table_name", "key_value", "lsn", "ts_ms", F.col("prev.v.fields").alias("old"), F.col("fields").alias("new"))
+    rows = (changed.select("*", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))).alias("field"))
+            .select("table_name", "key_value", "lsn", "field", F.timestamp_millis("ts_ms").alias("changed_at"),
+                    F.try_element_at("old", F.col("field")).alias("old"), F.try_element_at("new", F.col("field")).alias("new"))
+            .where(~F.col("old").eqNullSafe(F.col("new"))))
+
+    def shown(value: str) -> Column:
+        return F.when(F.col(value).startswith('"'), F.try_variant_get(F.parse_json(value), "$", "string")).otherwise(F.col(value))
+
+    return rows.select("table_name", "key_value", "lsn", "field", "changed_at", shown("old").alias("old_value"), shown("new").alias("new_value"))
+
+
+def deleted_keys(events: DataFrame, entity: str) -> DataFrame:
+    """Keys (key_value) of an entity whose last version is a delete."""
+    return last_version_per_key(events.where(F.col("entity") == entity), "op").where(F.col("op") == "d").select("key_value")
+
+
 def dedupe_replayed_records(landed: DataFrame) -> DataFrame:
     """Keep a landed record unless its row fields equal the previous record's of the same key.
 

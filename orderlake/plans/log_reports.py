@@ -34,6 +34,11 @@ def scd2_history(spark: SparkSession, root: str) -> DataFrame:
     return state.scd2_history(_events(spark, root))
 
 
+def field_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that changed in any source row, with its old and new value and when."""
+    return state.field_changes(_events(spark, root))
+
+
 def delete_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every deleted source row, when it was deleted and when it first appeared."""
     return state.delete_audit(_events(spark, root))

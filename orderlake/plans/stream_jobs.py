@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.events import change_events
 from orderlake.operators.orders import current_rows
+from orderlake.operators.state import deleted_keys
 from orderlake.session import fresh_folder
 from orderlake.sources.change_log import stream_stored_change_log
 from orderlake.sources.lake import read_typed_lake as read_typed
@@ -22,6 +24,7 @@ from orderlake.sources.tables import read_bronze, read_change_log, table_path
 from orderlake.streaming import assembly
 from orderlake.streaming import current_state as cs
 from orderlake.streaming import ingest
+from orderlake.streaming.erasure import erase_customers
 from orderlake.streaming import running, transitions
 
 DRAIN = {"availableNow": True}
@@ -85,6 +88,13 @@ def compact_lake(lake: Lake) -> DataFrame:
     return lake.merge_small_files(f"merge-{uuid.uuid4().hex[:12]}")
 
 
+def erase_deleted_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Land the log, erase customers deleted at the source from the lake, and list the messages that remain."""
+    lake = Lake(spark, run_ingest(spark, root))
+    erase_customers(lake, deleted_keys(change_events(read_change_log(spark, root)), "customer"))
+    return lake.read().select("topic", "partition", "offset", "entity")
+
+
 def read_typed_lake(spark: SparkSession, root: str, entity: str = "orders") -> DataFrame:
     """Land the log, then read one entity's records back with declared types."""
     return read_typed(spark, run_ingest(spark, root), entity)

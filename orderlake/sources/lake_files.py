@@ -124,6 +124,22 @@ class Lake:
         self.write_lines(mark(self.lines(hit)).where("not gone"), name)
         return hit
 
+    def rewrite_without_messages(self, files: DataFrame, places: DataFrame, name: str) -> DataFrame:
+        """`rewrite_without` for the messages at `places` (topic, partition, offset; each once).
+
+        Only files whose offsets overlap with those of the messages are searched.
+        """
+        keys = ["topic", "partition", "offset"]
+        spans = places.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+        near = files.join(spans, ["topic", "partition"]).where("first_offset <= high and last_offset >= low")
+
+        def mark(lines: DataFrame) -> DataFrame:
+            at = lines.select("*", F.from_json("value", _PLACE).alias("at")).select(*lines.columns, "at.*")
+            found = at.join(places.select(*keys, F.lit(True).alias("hit")), keys, "left")
+            return found.select(*lines.columns, F.coalesce("hit", F.lit(False)).alias("gone"))
+
+        return self.rewrite_without(near, mark, name)
+
     def merge_small_files(self, name: str, merged_bytes: int = MERGED_BYTES) -> DataFrame:
         """Merges the files of each entity and ingest date into one per started `merged_bytes`, line by line as they are.
 

@@ -186,21 +186,11 @@ def backfill_day(log: DataFrame, lake_path: str, day: str, hour: int = 0,
     spark = log.sparkSession
     lake, name = Lake(spark, lake_path), f"backfill-{day}-{uuid.uuid4().hex[:12]}"
     lake.write(rows, name)
-    place = ["topic", "partition", "offset"]
-    landed = lake.written(name).where(F.col("entity") != REJECTS).select(*place)
-    spans = landed.groupBy("topic", "partition").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    landed = lake.written(name).where(F.col("entity") != REJECTS).select("topic", "partition", "offset")
     earlier = F.col("path").startswith(f"data/backfill-{day}-")
     valid = lake.files()
-    overlapping = (valid.where(~earlier & (F.col("entity") != REJECTS)).join(spans, ["topic", "partition"])
-                   .where("first_offset <= high and last_offset >= low"))
-
-    def mark(lines: DataFrame) -> DataFrame:
-        at = F.from_json("value", "topic string, partition int, offset long")
-        return (lines.select("*", at.alias("at")).select(*lines.columns, "at.*")
-                .join(landed.withColumn("gone", F.lit(True)), place, "left").select(*lines.columns, F.coalesce("gone", F.lit(False)).alias("gone")))
-
     rest = f"beside-{name}"  # what other runs landed stays theirs when the day is replaced again
-    moved = lake.rewrite_without(overlapping, mark, rest)
+    moved = lake.rewrite_without_messages(valid.where(~earlier & (F.col("entity") != REJECTS)), landed, rest)
     lake.commit(name, [name, rest], moved.unionByName(valid.where(earlier).select("path")))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.functions.hashing import row_hash
+from orderlake.functions.text import largest_discount
 from orderlake.operators import bronze
 from orderlake.schemas import ENTITIES, ORDERS
 
@@ -43,18 +44,37 @@ def test_create_append_and_hash(spark, tmp_path):
     assert [(r.entity, r.key_value) for r in report] == [("orders", "O1")]
 
 
-def test_split_purchases_links_five_tables(spark):
-    cols = {c for e in ENTITIES.values() for c in e.business_columns}
-    cols |= {"customer_date", "product_date", "order_payment_id"}
-    names = sorted(cols)
-    base = {c: f"v_{c}" for c in names}
-    rows = [dict(base, order_id="O1", payment_id="PAY1", order_payment_id="X1", customer_id="C1", product_id="P1"),
-            dict(base, order_id="O2", payment_id="PAY2", order_payment_id="X2", customer_id="C1", product_id="P2")]
-    df = spark.createDataFrame([tuple(r[c] for c in names) for r in rows], ", ".join(f"{c} string" for c in names))
-    parts = bronze.split_order_entities(df)
-    assert parts["customer"].count() == 1 and parts["product"].count() == 2 and parts["orders"].count() == 2
-    assert {(r.payment_id, r.order_id) for r in parts["payments"].collect()} == {("PAY1", "O1"), ("PAY2", "O2")}
-    assert {r.payment_id for r in parts["orders"].collect()} == {"X1", "X2"}
+def test_recorded_purchases_are_linked(spark, tmp_path):
+    """Made-up purchases: two share a customer, one lacks a shipment and one has no payment."""
+    def row(entity, **ids):
+        return tuple(ids.get(c, "5") for c in ENTITIES[entity].business_columns)
+
+    schema = ", ".join(f"{e} struct<{', '.join(f'{c}: string' for c in ENTITIES[e].business_columns)}>"
+                       for e in ("customer", "product", "shipping", "orders"))
+    schema += f", payments array<struct<{', '.join(f'{c}: string' for c in ENTITIES['payments'].business_columns)}>>"
+    purchases = [
+        (row("customer", customer_id="C1"), row("product", product_id="P1"), row("shipping", shipping_id="S1"),
+         row("orders", order_id="O1", customer_id="C1", product_id="P1", shipping_id="S1"),
+         [row("payments", payment_id="A", order_id="O1"), row("payments", payment_id="B", order_id="O1")]),
+        (row("customer", customer_id="C1"), row("product", product_id="P2"), None,
+         row("orders", order_id="O2", customer_id="C1", product_id="P2", shipping_id=None), None)]
+    db = f"purchases_test_{uuid.uuid4().hex[:8]}"
+    bronze.create_bronze_tables(spark, db, str(tmp_path / "db"))
+    bronze.record_purchases(spark, db, spark.createDataFrame(purchases, schema), "shop_app")
+    rows = bronze.recorded_rows(spark, db).collect()
+    keys = sorted((r["entity"], r["key_value"]) for r in rows)
+    assert keys == [("customer", "C1"), ("orders", "O1"), ("orders", "O2"), ("payments", "A"), ("payments", "B"),
+                    ("product", "P1"), ("product", "P2"), ("shipping", "S1")]
+    for r in rows:
+        for entity, name in (("customer", "customer_id"), ("product", "product_id"), ("shipping", "shipping_id"), ("orders", "order_id")):
+            assert r[name] is None or (entity, r[name]) in keys
+    assert all(r["order_id"] for r in rows if r["entity"] == "payments")
+
+
+def test_largest_discount_is_exact(spark):
+    values = [0, 4, 5, -1, -5, -7, 2**53 + 1, 2**63 - 1, -(2**62)]
+    got = spark.createDataFrame([(v,) for v in values], "v long").select("v", largest_discount("v")).collect()
+    assert [tuple(r) for r in got] == [(v, v // 5) for v in values]
 
 
 def test_column_defaults_fill_omitted_audit_columns(spark, tmp_path):
