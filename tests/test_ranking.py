@@ -40,3 +40,13 @@ def test_nearest_rank_percentiles(spark):
         def nr(p):
             return vals[max(1, math.ceil(p * len(vals))) - 1]
         assert got[g] == (nr(0.5), nr(0.95)), g
+
+
+def test_percentiles_with_ties_and_a_missed_bracket(spark, monkeypatch):
+    """Most rows share one value; the second time the sketch is made to answer wrongly."""
+    rows = [("a", 7)] * 900 + [("a", i) for i in range(100)] + [("b", 3)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    want = {("a", 7, 89), ("b", 3, 3)}
+    assert {tuple(r) for r in nearest_rank_percentiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99}).collect()} == want
+    monkeypatch.setattr(F, "percentile_approx", lambda *_: F.array(F.lit(50), F.lit(60)))
+    assert {tuple(r) for r in nearest_rank_percentiles(df, ["g"], "v", {"p50": 0.5, "p99": 0.99}).collect()} == want
