@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import business_date
 from orderlake.functions.jsonvalue import variant_text
 from orderlake.functions.text import integer_text
-from orderlake.operators import lifecycle, monitoring, orders, state
+from orderlake.operators import curation, lifecycle, monitoring, orders, state
 from orderlake.operators.envelope import LANDED, classify_messages
 from orderlake.operators.events import change_events, last_version_per_key
 from orderlake.schemas import ORDERS
+from orderlake.session import fresh_folder
 from orderlake.sources.tables import read_change_log
 
 
@@ -94,6 +95,14 @@ def enrich_orders_as_of(spark: SparkSession, root: str) -> DataFrame:
     return orders.enriched_orders_as_of(_events(spark, root))
 
 
+def curate_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Publish trusted orders as a typed table and quarantine the others; all current orders with their faults."""
+    folder = fresh_folder(spark, "curated-orders")
+    curation.publish_orders(spark, curation.judged_orders(_events(spark, root)), folder)
+    accepted = curation.read_accepted_orders(spark, folder).withColumn("reasons", F.array().cast("array<string>"))
+    return accepted.unionByName(curation.read_quarantined_orders(spark, folder).drop("row"))
+
+
 def change_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Message counts per topic, UTC hour and change type."""
     return monitoring.change_volume_hourly(read_change_log(spark, root))
