@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators import customers as cust
 from orderlake.operators import orders as ords
 from orderlake.operators import payments as pay
-from orderlake.operators import sales
+from orderlake.operators import recommendation, sales
 from orderlake.operators.orders import ENRICHED_COLUMNS, current_rows
 from orderlake.sources.tables import read_bronze
 
@@ -130,3 +130,19 @@ def route_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Shipments and shipping cost per pick-up and delivery city pair."""
     cols = ["shipping_id", "pick_up", "delivery", "shipping_cost"]
     return pay.route_matrix(current_rows(read_bronze(spark, root, "shipping"), "shipping", cols))
+
+
+def _orders_and_products(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    products = current_rows(read_bronze(spark, root, "product"), "product", ["product_id", "category"])
+    return recommendation.known_orders(read_bronze(spark, root, "orders"), read_bronze(spark, root, "customer"), products), products
+
+
+def recommend_products(spark: SparkSession, root: str) -> DataFrame:
+    """Up to ten new products for every customer who has ordered, learned from all customers' orders."""
+    orders, products = _orders_and_products(spark, root)
+    return recommendation.recommended_products(orders.select("customer_id", "product_id"), products)
+
+
+def recommendation_hit_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often the recommendations hold each customer's latest order, learned without it, beside random products."""
+    return recommendation.hit_rates(*_orders_and_products(spark, root))
