@@ -148,12 +148,17 @@ def assemble_orders_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_orders_stream(spark: SparkSession, root: str, ingest_date: str | None = None) -> DataFrame:
-    """Landed order records joined in flight with customer city, product category and courier."""
-    c = current_rows(read_bronze(spark, root, "customer"), "customer", ["customer_id", "city"])
-    p = current_rows(read_bronze(spark, root, "product"), "product", ["product_id", "category"])
-    s = current_rows(read_bronze(spark, root, "shipping"), "shipping", ["shipping_id", "courier"])
+    """Landed order records joined in flight with customer city, product category and courier.
+
+    The current customers, products and shipments are reduced to a stored snapshot once, and every micro-batch reads that.
+    A live job takes a new snapshot when it is restarted.
+    """
     work = fresh_folder(spark, "enrich-stream")
-    stream = running.enriched_order_records_stream(_log_stream(spark, root), c, p, s, ingest_date)
+    snapshots = []
+    for entity, columns in (("customer", ["customer_id", "city"]), ("product", ["product_id", "category"]), ("shipping", ["shipping_id", "courier"])):
+        current_rows(read_bronze(spark, root, entity), entity, columns).write.parquet(f"{work}/{entity}")
+        snapshots.append(spark.read.parquet(f"{work}/{entity}"))
+    stream = running.enriched_order_records_stream(_log_stream(spark, root), *snapshots, ingest_date)
     q = running.start_to_parquet(stream, f"{work}/out", f"{work}/checkpoint", DRAIN)
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out").select(

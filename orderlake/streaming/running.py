@@ -119,9 +119,8 @@ def enriched_order_records_stream(log_stream: DataFrame, customers_current: Data
                                   ingest_date: str | None = None) -> DataFrame:
     """Each landed orders record joined in flight with its customer city, product category and courier.
 
-    Stream-static left joins: the static sides are the current dimension rows,
-    re-read for every micro-batch, and adaptive execution picks the join
-    strategy from their measured size.
+    Stream-static left joins: the static sides are stored snapshots of the current
+    dimension rows. They are read for every micro-batch, so keep them reduced to one row per id.
     """
     day = F.lit(ingest_date).cast("date") if ingest_date else None
     c = classify_messages(log_stream, ingest_date=day)

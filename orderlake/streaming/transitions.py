@@ -1,22 +1,17 @@
-"""Order stage changes over the change stream, with keyed state per order across micro-batches.
-
-State lives in two append-only tables under `root`, both written per
-micro-batch (a re-run batch rewrites its own folder; readers trust committed
-batches only):
-
-* `versions/batch=<id>`: compact order, shipment and payment versions of the
-  batch (only the fields the stage walk reads);
-* `transitions/batch=<id>`: for every order the batch affects, the complete
-  list of its stage changes, plus a marker row so that an order whose changes
-  disappear (for example after a late earlier version) is superseded too.
+"""Order stage changes over the change stream, with keyed state across micro-batches.
 
+Two tables are kept in hash buckets (see `buckets`): compact order, shipment and payment
+versions by their key, and links between orders and the shipments and payments that ever belonged to them.
 A batch affects an order when it carries a version of the order, of a shipment
-the order has pointed at, or of a payment that has pointed at the order. Those
-orders are walked again from their full stored history, so versions arriving
+the order has pointed at, or of a payment that has pointed at the order. The
+links name those orders and all that a walk of them reads, so a batch opens only
+the buckets of these keys.
+
+Affected orders are walked again from their full stored history. So versions arriving
 out of log order are placed by lsn, copies change nothing, and the result
-after any batch equals the batch walk over everything seen so far. The work
-per batch is one semi-join of the stored versions with the affected keys and
-a walk of the affected orders only; nothing is rewritten for other orders.
+after any batch equals the batch walk over everything seen so far. Each batch adds, under
+`transitions/batch=<id>`, the complete list of stage changes of its orders, plus a marker row so that an
+order whose changes disappear (for example after a late earlier version) is superseded too.
 """
 
 from __future__ import annotations
@@ -29,79 +24,72 @@ from orderlake.operators.events import change_events, versions
 from orderlake.operators.lifecycle import (COMPACT_COLUMNS, compact_versions, stage_points_of_versions,
                                            transitions_of_points)
 from orderlake.schemas import ORDERS, PAYMENTS, SHIPPING
-from orderlake.streaming.current_state import commit_version, latest_committed
+from orderlake.session import checkpoint_root
+from orderlake.streaming.buckets import BUCKETS, BucketedTables
 
 TRANSITION_COLUMNS = ("order_id", "from_stage", "to_stage", "at", "seconds", "valid")
+VERSIONS = ("table_name string, key_value string, lsn long, ts_ms long, op string, timestamp timestamp, partition int, offset long, "
+            "shipping_id string, shipping_status string, order_id string, payment_status string")
+LINKS = "table_name string, key_value string, other_table string, other_key string"
+KEYS = ["table_name", "key_value"]
 
 
-def _committed_part(spark: SparkSession, root: str, name: str, upto: int | None) -> DataFrame | None:
-    if upto is None:
-        return None
-    return spark.read.parquet(f"{root}/{name}").where(F.col("batch") <= upto)
-
-
-def affected_orders(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Orders whose stage walk a batch of compact versions can change.
-
-    `known` holds every compact version seen so far, the batch included.
-    """
-    own = new.where(F.col("table_name") == ORDERS.table).select(F.col("key_value").alias("order_id"))
-    ships = new.where(F.col("table_name") == SHIPPING.table).select(F.col("key_value").alias("shipping_id")).distinct()
-    via_ship = (known.where((F.col("table_name") == ORDERS.table) & F.col("shipping_id").isNotNull())
-                .join(ships, "shipping_id", "left_semi").select(F.col("key_value").alias("order_id")))
-    pays = new.where(F.col("table_name") == PAYMENTS.table).select(F.col("key_value").alias("payment_id")).distinct()
-    via_pay = (known.where((F.col("table_name") == PAYMENTS.table) & F.col("order_id").isNotNull())
-               .join(pays, known["key_value"] == pays["payment_id"], "left_semi").select("order_id"))
-    return own.unionByName(via_ship).unionByName(via_pay).distinct()
-
-
-def relevant_versions(known: DataFrame, orders: DataFrame) -> DataFrame:
-    """The stored versions a walk of `orders` reads: theirs, their shipments', and payments that pointed at them."""
-    o = known.where(F.col("table_name") == ORDERS.table).join(
-        orders.withColumnRenamed("order_id", "key_value"), "key_value", "left_semi")
-    ship_ids = o.where(F.col("shipping_id").isNotNull()).select(F.col("shipping_id").alias("key_value")).distinct()
-    s = known.where(F.col("table_name") == SHIPPING.table).join(ship_ids, "key_value", "left_semi")
-    pay_ids = (known.where((F.col("table_name") == PAYMENTS.table) & F.col("order_id").isNotNull())
-               .join(orders, "order_id", "left_semi").select("key_value").distinct())
-    p = known.where(F.col("table_name") == PAYMENTS.table).join(pay_ids, "key_value", "left_semi")
-    return o.unionByName(s).unionByName(p)
+def links_of(new: DataFrame) -> DataFrame:
+    """Links between orders and their shipments and payments, in both directions."""
+    named = F.when(F.col("table_name") == ORDERS.table, F.struct(F.lit(SHIPPING.table).alias("t"), F.col("shipping_id").alias("k"))).when(
+        F.col("table_name") == PAYMENTS.table, F.struct(F.lit(ORDERS.table).alias("t"), F.col("order_id").alias("k")))
+    there = new.select(*KEYS, named.alias("o")).where("o.k is not null").select(*KEYS, F.col("o.t").alias("other_table"), F.col("o.k").alias("other_key"))
+    back = there.select(F.col("other_table").alias("table_name"), F.col("other_key").alias("key_value"),
+                        F.col("table_name").alias("other_table"), F.col("key_value").alias("other_key"))
+    return there.unionByName(back).distinct()
 
 
 class TransitionsMerge:
     """`foreachBatch` handler maintaining per-order stage changes under `root`."""
 
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, buckets: int = BUCKETS):
+        self.root, self.buckets = root.rstrip("/"), buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = latest_committed(spark, self.root, "transitions")
-        if done is not None and done >= batch_id:
+        checkpoint_root(spark)
+        tables = BucketedTables(spark, self.root, self.buckets)
+        if tables.last_batch is not None and tables.last_batch >= batch_id:
             return
-        new = versions(compact_versions(change_events(batch))).select(*COMPACT_COLUMNS)
-        new.write.mode("overwrite").parquet(f"{self.root}/versions/batch={batch_id}")
-        known_all = spark.read.parquet(f"{self.root}/versions").where(F.col("batch") <= batch_id)
+
+        def stored(name: str, schema: str, keys: DataFrame) -> DataFrame:
+            """The rows of a table that have one of `keys`, from the buckets of these only."""
+            return tables.read(name, schema, tables.touched(keys, *KEYS)).join(keys, KEYS, "left_semi")
+
+        new = versions(compact_versions(change_events(batch))).select(*COMPACT_COLUMNS).checkpoint()
+        touched = tables.touched(new, *KEYS)
         # Copies across batches collapse here, exactly as in the batch walk.
-        known = versions(known_all.drop("batch")).select(*COMPACT_COLUMNS)
-        new = spark.read.parquet(f"{self.root}/versions/batch={batch_id}")
-        orders = affected_orders(new, known).checkpoint(eager=True)
-        walked = transitions_of_points(stage_points_of_versions(relevant_versions(known, orders)))
-        rows = (walked.join(orders, "order_id", "left_semi").select(*TRANSITION_COLUMNS)
-                .withColumn("_marker", F.lit(False)))
+        known = versions(tables.read("versions", VERSIONS, touched).unionByName(new)).select(*COMPACT_COLUMNS)
+        tables.replace("versions", known, KEYS, batch_id, touched)
+        links = links_of(new).checkpoint()
+        touched = tables.touched(links, *KEYS)
+        tables.replace("links", tables.read("links", LINKS, touched).unionByName(links).distinct(), KEYS, batch_id, touched)
+
+        is_order = F.col("table_name") == ORDERS.table
+        linked = stored("links", LINKS, new.where(~is_order).select(*KEYS).distinct()).where(F.col("other_table") == ORDERS.table)
+        orders = new.where(is_order).select(*KEYS).unionByName(
+            linked.select(F.col("other_table").alias("table_name"), F.col("other_key").alias("key_value"))).distinct().checkpoint()
+        parts = stored("links", LINKS, orders).select(F.col("other_table").alias("table_name"), F.col("other_key").alias("key_value"))
+        relevant = stored("versions", VERSIONS, orders.unionByName(parts).distinct().checkpoint())
+
+        orders = orders.select(F.col("key_value").alias("order_id"))
+        rows = (transitions_of_points(stage_points_of_versions(relevant.checkpoint())).join(orders, "order_id", "left_semi")
+                .select(*TRANSITION_COLUMNS).withColumn("_marker", F.lit(False)))
         types = dict(rows.dtypes)
         markers = orders.select("order_id", *[F.lit(None).cast(types[c]).alias(c) for c in TRANSITION_COLUMNS[1:]],
                                 F.lit(True).alias("_marker"))
-        out = rows.unionByName(markers)
-        out.write.mode("overwrite").parquet(f"{self.root}/transitions/batch={batch_id}")
-        commit_version(spark, self.root, "transitions", batch_id)
+        rows.unionByName(markers).write.mode("overwrite").parquet(f"{self.root}/transitions/batch={batch_id}")
+        tables.commit(batch_id)
 
 
-def read_transitions(spark: SparkSession, root: str) -> DataFrame | None:
+def read_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Current stage changes: per order, the set written by the latest committed batch that affected it."""
-    upto = latest_committed(spark, root, "transitions")
-    sets = _committed_part(spark, root, "transitions", upto)
-    if sets is None:
-        return None
+    sets = spark.read.parquet(f"{root.rstrip('/')}/transitions").where(F.col("batch") <= BucketedTables(spark, root).last_batch)
     latest = sets.groupBy("order_id").agg(F.max("batch").alias("batch"))
     return (sets.join(latest, ["order_id", "batch"], "left_semi").where(~F.col("_marker"))
             .select(*TRANSITION_COLUMNS))
