@@ -85,6 +85,11 @@ def backdated_orders(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.backdated_orders(_events(spark, root))
 
 
+def shipment_route_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from creation to transit and on to delivery per courier and city pair."""
+    return lifecycle.shipment_route_durations(_events(spark, root))
+
+
 def payment_settlement_times(spark: SparkSession, root: str) -> DataFrame:
     """Hours from a payment's first PENDING version to its first PAID version, per business day and method."""
     return lifecycle.payment_settlement_times(_events(spark, root))
