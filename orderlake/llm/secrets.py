@@ -1,76 +1,79 @@
 """Finding credentials in texts.
 
 One automaton for all rules (see `automaton`) passes over every byte of a text
-once and tells which rules match. Only for those, the rule's full expression
-gives the exact, leftmost, non-overlapping places.
+once and tells where matches begin. From there the rule's own automaton reads on
+to the end of the match, so only bytes of credentials are read twice.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.automaton import Scanner
+from orderlake.llm.automaton import Scanner, Search
 from orderlake.llm.columns import others
 
 
 @dataclass(frozen=True)
 class Rule:
-    """`trigger` occurs in every text that holds a match; `exact` places matches, valid if `group` has `least` characters.
+    """A kind of credential: what a match takes, and what the whole match must look like to be one (by default alike).
 
-    Triggers go into one automaton, where long counts of different rules would multiply the states. So a
-    trigger leaves out all counts that it doesn't need to be rare.
+    Long counts belong into `wanted`: in `taken`, those of different rules would multiply the states of the automaton.
     """
 
     kind: str
-    trigger: bytes
-    exact: str
-    group: int = 0
-    least: int = 0
+    taken: str
+    wanted: str = ""
 
 
 _NAMES = "|".join("".join(f"[{c.upper()}{c}]" if c.isalpha() else c for c in w)
                   for w in ("password", "passwd", "secret", "token", "api_?key"))
-_ASSIGN = rf"""({_NAMES})["']?\x20*[:=]\x20*["']?"""
+_ASSIGN = rf"""({_NAMES})["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]"""
 
 RULES = (
-    Rule("assign", (_ASSIGN + "[A-Za-z0-9+/_.=-]").encode(), _ASSIGN + "([A-Za-z0-9+/_.=-]+)", 2, 12),
-    Rule("access", b"AKIA[A-Z0-9]", "AKIA[A-Z0-9]+", 0, 18),
-    Rule("hex", b"[0-9a-f]{16}", "[0-9a-f]+", 0, 16),
-    Rule("private_key", b"PRIVATE KEY-----", "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
-    Rule("repository_token", b"gh[pousr]_[A-Za-z0-9]", "gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("chat_token", b"xox[abprs]-[A-Za-z0-9-]", "xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", rb"eyJ[A-Za-z0-9_-]+\.eyJ", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
+    Rule("assign", _ASSIGN + "+", _ASSIGN + "{12,}"),
+    Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{14,}"),
+    Rule("hex", "[0-9a-f]{16,}"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("repository_token", "gh[pousr]_[A-Za-z0-9]+", "gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("chat_token", "xox[abprs]-[A-Za-z0-9-]+", "xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 
 
 @lru_cache(maxsize=4)
-def _prepared(rules: tuple[Rule, ...]) -> tuple[Scanner, list[re.Pattern]]:
-    return Scanner([r.trigger for r in rules]), [re.compile(r.exact) for r in rules]
+def compiled(rules: tuple[Rule, ...] = RULES) -> Search:
+    """The automata of all rules; built once, on the driver."""
+    return Search.compile([(r.taken.encode(), (r.wanted or r.taken).encode()) for r in rules])
 
 
-def find(text: str | None, rules: tuple[Rule, ...] = RULES) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of every secret, by start, then in the order of the rules; code points, end exclusive."""
-    text = text or ""
-    scanner, exact = _prepared(rules)
-    bits = scanner.scan(text.encode("utf-8", "surrogatepass"))
-    if not bits:
-        return []
-    found = [(m.start(), n, m.end()) for n, (rule, pattern) in enumerate(zip(rules, exact, strict=True)) if bits >> n & 1
-             for m in pattern.finditer(text) if len(m[rule.group]) >= rule.least]
-    return [(rules[n].kind, start, end) for start, n, end in sorted(found)]
+def find(text: str | None, scanner: Scanner) -> list[tuple[int, int, int]]:
+    """(start, number of the rule, end) of every secret, sorted; code points, end exclusive."""
+    data = (text or "").encode("utf-8", "surrogatepass")
+    found = scanner.scan(data)
+    if not found or data.isascii():
+        return found
+    points = np.concatenate([[0], np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)]).tolist()  # before each byte
+    return [(points[start], n, points[end]) for start, n, end in found]
 
 
 def with_secrets(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents and `secrets`, an array of (kind, start, end); empty for a null or empty text."""
+    """The documents and `secrets`, an array of (kind, start, end) by start, then in the order of the rules.
+
+    It is empty for a null or empty text. Repeated rows are scanned one by one; no rows give no rows.
+    """
+    search = compiled(rules)
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
-    def secrets(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [{"kind": k, "start": s, "end": e} for k, s, e in find(t, rules)])
+    def secrets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        scanner = Scanner(search)
+        for texts in batches:
+            yield texts.map(lambda t: [{"kind": rules[n].kind, "start": s, "end": e} for s, n, e in find(t, scanner)])
 
     return docs.select(*others(docs, "secrets"), secrets(F.col(text_col)).alias("secrets"))
