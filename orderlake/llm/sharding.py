@@ -8,8 +8,8 @@ and each shard orders what it received at random again. No task sorts more than
 a block or a bucket of a shard, and the matrix of counts, blocks times shards,
 is the only thing that the driver sees.
 
-All choices follow from the ids and the seed, so a task that is run again
-places its rows as before.
+All choices follow from the rows and the seed, so a task that is run again
+places its rows as before, also those that share an id.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from orderlake.llm.columns import others
 
 BLOCK_ROWS = 20_000
-MAX_BLOCKS = 4096
+#: Counts, blocks times shards, that the driver may hold.
+MAX_COUNTS = 1 << 22
 
 
 def draw(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
@@ -73,7 +74,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", se
     """
     key = F.col(id_col)
     rows = docs.count()
-    n = max(1, min(MAX_BLOCKS, -(-rows // block_rows)))
+    n = max(1, min(MAX_COUNTS // shards, -(-rows // block_rows)))
     block = F.pmod(_random(seed, key), F.lit(n))
     sizes = dict(docs.groupBy(block.alias("b")).count().collect())
     targets = [rows // shards + (s < rows % shards) for s in range(shards)]
@@ -82,10 +83,11 @@ def shuffle_into_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", se
     ends = docs.sparkSession.createDataFrame(
         [(b, [int(x) for x in np.cumsum(row)]) for b, row in enumerate(matrix)], "__block long, __ends array<long>")
 
-    within = Window.partitionBy("__block").orderBy(_random(seed + 1, key), key)
-    dealt = (docs.select(*others(docs, "shard", "slot"), block.alias("__block"))
+    whole = F.xxhash64(*(F.col(f"`{f.name}`").cast("string") for f in docs.schema))  # orders rows with one id
+    within = Window.partitionBy("__block").orderBy(_random(seed + 1, key), key, "__whole")
+    dealt = (docs.select(*others(docs, "shard", "slot"), block.alias("__block"), whole.alias("__whole"))
              .withColumn("__rank", F.row_number().over(within))
-             .join(F.broadcast(ends), "__block")  # one row per block, at most MAX_BLOCKS
+             .join(F.broadcast(ends), "__block")  # one row per block, at most MAX_COUNTS with their shards
              .withColumn("shard", F.size(F.filter("__ends", lambda e: e < F.col("__rank"))).cast("int")))
     # A shard's random order is the order of a random number whose first part is the bucket.
     bucket = F.pmod(_random(seed + 2, key), F.lit(max(1, -(-n // shards))))
@@ -93,7 +95,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", se
     counts = placed.groupBy("shard", "__bucket").count()
     before = Window.partitionBy("shard").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", "__bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
-    order = Window.partitionBy("shard", "__bucket").orderBy(_random(seed + 3, key), key)
+    order = Window.partitionBy("shard", "__bucket").orderBy(_random(seed + 3, key), key, "__whole")
     return (placed.withColumn("__place", F.row_number().over(order))
             .join(F.broadcast(offsets), ["shard", "__bucket"])  # as few rows as blocks and shards
             .select(*others(docs, "shard", "slot"), "shard", (F.col("__offset") + F.col("__place") - 1).alias("slot")))
