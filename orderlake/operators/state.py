@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.jsonvalue import variant_text
+from orderlake.functions.jsonvalue import fenced, variant_text
 from orderlake.functions.text import integer_text
 from orderlake.operators.events import last_version_per_key, versions
 from orderlake.operators.ranking import top_k_per_group
@@ -20,6 +20,7 @@ from orderlake.schemas import AUDIT_COLUMNS, BY_TABLE, PRODUCT
 from orderlake.session import checkpoint_root
 
 UPSERTS = ("c", "u", "r")
+_PLACED = ("table_name", "key_value", "lsn", "ts_ms", "op", "timestamp", "partition", "offset")
 
 
 def canonical_json(m: Column) -> Column:
@@ -71,24 +72,41 @@ def product_price_history(events: DataFrame) -> DataFrame:
         integer_text(F.col("prev.v")).alias("old_price"), integer_text(F.col("price_text")).alias("new_price"))
 
 
+def _stored(events: DataFrame) -> DataFrame:
+    """The events, stored once, each with a number `at`.
+
+    Whole row images are too large to be sorted with every step of a history. So the steps sort only
+    what they compare, and fetch the images for their results by number.
+    """
+    checkpoint_root(events.sparkSession)
+    return fenced(events).withColumn("at", F.monotonically_increasing_id()).checkpoint()
+
+
+def _fetched(stored: DataFrame, wanted: DataFrame, image: str) -> DataFrame:
+    """Adds `image` of the event numbered `at` to `wanted`. Only the narrow side is held; the images stream past it unsorted."""
+    return stored.select("at", image).join(wanted.hint("shuffle_hash"), "at")
+
+
 def scd2_history(events: DataFrame) -> DataFrame:
     """One validity interval per distinct version of every row.
 
     An upsert opens an interval unless its image equals the open one; the next
     opening version or a delete closes it.
     """
-    v = versions(events).withColumn("_img", F.when(F.col("op") != "d", image_digest(F.col("after"))))
-    v = with_neighbor(v, ["table_name", "key_value"], ["lsn"], F.struct("op", "_img"), "_prev")
+    digest = F.when(F.col("op") != "d", F.unhex(image_digest(F.col("after"))))
+    stored = _stored(events.select(*_PLACED, digest.alias("digest"), F.to_json("after").alias("row")))
+    v = versions(stored, "key_value", "ts_ms", "op", "digest", "at")
+    v = with_neighbor(v, ["table_name", "key_value"], ["lsn"], F.struct("op", "digest"), "_prev")
     opens = (F.col("op") != "d") & (F.col("_prev").isNull() | (F.col("_prev.v.op") == "d")
-                                    | ~F.col("_prev.v._img").eqNullSafe(F.col("_img")))
-    bounds = v.where(opens | (F.col("op") == "d")).withColumn("_opens", opens)
+                                    | ~F.col("_prev.v.digest").eqNullSafe(F.col("digest")))
+    bounds = v.where(opens | (F.col("op") == "d")).select("table_name", "key_value", "lsn", "ts_ms", "at", opens.alias("_opens"))
     bounds = with_neighbor(bounds, ["table_name", "key_value"], ["lsn"], F.col("ts_ms"), "_next", "next")
-    return bounds.where("_opens").select(
+    return _fetched(stored, bounds.where("_opens"), "row").select(
         "table_name", "key_value", "lsn",
         F.timestamp_millis("ts_ms").alias("valid_from"),
         F.timestamp_millis(F.col("_next.v")).alias("valid_to"),
         F.col("_next").isNull().alias("is_current"),
-        F.to_json("after").alias("row"))
+        "row")
 
 
 def delete_audit(events: DataFrame) -> DataFrame:

@@ -101,6 +101,20 @@ def test_scd2_history(made_up):
     assert_same_rows(got, expected)
 
 
+@pytest.mark.parametrize("history", [state.scd2_history])
+def test_histories_sort_no_row_images(made_up, monkeypatch, history):
+    """Sorted with every step, the images of a large log would fill a task's memory."""
+    columns = []
+
+    def spied(df, *rest):
+        columns.extend(df.columns)
+        return with_neighbor(df, *rest)
+
+    monkeypatch.setattr(state, "with_neighbor", spied)
+    assert history(change_events(made_up[0])).count() > 0
+    assert columns and not {"after", "row", "fields"} & {*columns}
+
+
 def test_delete_audit(made_up):
     log, messages = made_up
     expected = []
