@@ -21,6 +21,8 @@ from orderlake.session import checkpoint_root
 
 UPSERTS = ("c", "u", "r")
 _PLACED = ("table_name", "key_value", "lsn", "ts_ms", "op", "timestamp", "partition", "offset")
+# Pairs of row images that one task compares.
+PAIRS_PER_TASK = 50_000
 
 
 def canonical_json(m: Column) -> Column:
@@ -169,10 +171,19 @@ def field_changes(events: DataFrame) -> DataFrame:
     """
     business = F.map_filter("after", lambda name, _: ~name.isin(list(AUDIT_COLUMNS)))
     fields = F.map_filter(F.transform_values(business, lambda _, value: F.to_json(value)), lambda _, value: value != "null")
-    v = versions(events, "key_value", "ts_ms", "op", fields.alias("fields"))
-    v = with_neighbor(v, ["table_name", "key_value"], ["lsn"], F.struct("op", "fields"), "prev")
-    changed = v.where((F.col("op") != "d") & (F.col("prev.v.op") != "d")).select(
-        "table_name", "key_value", "lsn", "ts_ms", F.col("prev.v.fields").alias("old"), F.col("fields").alias("new"))
+    stored = _stored(events.select(*_PLACED, fields.alias("fields")))
+    v = versions(stored, "key_value", "ts_ms", "op", "at")
+    v = with_neighbor(v, ["table_name", "key_value"], ["lsn"], F.struct("op", "at"), "prev")
+    pairs = (v.where((F.col("op") != "d") & (F.col("prev.v.op") != "d"))
+             .select(F.struct("table_name", "key_value", "lsn", "ts_ms").alias("version"), "at", F.col("prev.v.at").alias("before")).checkpoint())
+    both = pairs.select("at", F.col("at").alias("pair"), "version").unionByName(
+        pairs.select(F.col("before").alias("at"), F.col("at").alias("pair")), allowMissingColumns=True)
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-pairs.count() // PAIRS_PER_TASK))
+    later = F.col("version").isNotNull()
+    changed = (_fetched(stored, both, "fields").repartition(tasks, "pair").groupBy("pair")
+               .agg(F.first("version", ignorenulls=True).alias("version"), F.first(F.when(~later, F.col("fields")), ignorenulls=True).alias("old"),
+                    F.first(F.when(later, F.col("fields")), ignorenulls=True).alias("new"))
+               .select("version.*", "old", "new"))
     rows = (changed.select("*", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new"))).alias("field"))
             .select("table_name", "key_value", "lsn", "field", F.timestamp_millis("ts_ms").alias("changed_at"),
                     F.try_element_at("old", F.col("field")).alias("old"), F.try_element_at("new", F.col("field")).alias("new"))

@@ -101,7 +101,7 @@ def test_scd2_history(made_up):
     assert_same_rows(got, expected)
 
 
-@pytest.mark.parametrize("history", [state.scd2_history])
+@pytest.mark.parametrize("history", [state.scd2_history, state.field_changes])
 def test_histories_sort_no_row_images(made_up, monkeypatch, history):
     """Sorted with every step, the images of a large log would fill a task's memory."""
     columns = []
