@@ -4,16 +4,16 @@ A paragraph is a line, or all lines over which a sentence is wrapped. One logist
 regression over hashed words and word pairs tells for every paragraph how likely it
 names each known family, a licence of no known family, or none. It learns from
 wordings that combine the families' names with the phrases by which works state a
-licence, and from plain text: built-in sentences, and a bounded sample of the
-corpus's own paragraphs without those that resemble a known notice. Words and pairs
-that occur in none of the known sentences are no features, so a notice is found next
-to any amount of prose.
+licence, and from plain text: built-in sentences, and all lines of the corpus without
+those that resemble a known notice. Words and pairs that occur in none of the known
+sentences are no features, so a notice is found next to any amount of prose, and lines
+with the same features are learned as one.
 
 The likeliest family is reported if the paragraph holds one of the family's notices:
 most of its word pairs, and all with the words that tell licences apart. "GNU Lesser
 General" lacks the pair "GNU General", and "BY-SA 4.0" the pair "BY 4". Else the licence
-is unknown, and reported only if it is more certain than any plain paragraph of the
-sample that was kept from the training.
+is unknown, and reported only if it is more certain than any plain line of the corpus
+that was kept from the training.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from itertools import cycle
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizerModel, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,9 +117,7 @@ PLAIN = (
     "The GNU project began in 1983.", "Version 3 of the program was released.", "The tickets are available under this number.", "See the file for details.",
 )
 CLASSES = (NONE, *FAMILIES)
-FEATURES = 1 << 14
-SAMPLE_DOCUMENTS = 400
-#: Share of a notice's word pairs that confirms its family, and from which on a sampled paragraph isn't plain text.
+#: Share of a notice's word pairs that confirms its family, and from which on a line of the corpus isn't plain text.
 MIN_SIMILARITY = 0.75
 MIN_RESEMBLANCE = 0.4
 #: Words that tell licences apart: names, and all with a digit.
@@ -151,14 +149,17 @@ def _plain_words(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
-def _featured(paragraphs: DataFrame) -> DataFrame:
-    """Adds `pairs` (neighbours in the paragraph that are so in a known sentence, too) and `features` to rows with `paragraph`."""
+def _known(paragraphs: DataFrame) -> DataFrame:
+    """Adds `words` and `pairs` of neighbours to rows with `paragraph`: those that a known sentence holds, too."""
     words = F.split(_plain_words(F.col("paragraph")), _BETWEEN_WORDS)
     pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(paragraphs.withColumn("words", words))
-    words, neighbours = (F.expr(f"filter({c}, g -> g in ({str(GRAMS)[1:-1]}))") for c in ("words", "pairs"))
-    known = pairs.withColumns({"words": words, "pairs": neighbours})
-    hashed = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True)
-    return fenced(hashed.transform(known.withColumn("grams", F.concat("words", "pairs"))).drop("words", "grams"))
+    return pairs.withColumns({c: F.expr(f"filter({c}, g -> g in ({str(GRAMS)[1:-1]}))") for c in ("words", "pairs")})
+
+
+def _featured(known: DataFrame) -> DataFrame:
+    """Replaces `words` by `features`: which words and pairs there are."""
+    vectors = CountVectorizerModel.from_vocabulary(GRAMS, inputCol="grams", outputCol="features", binary=True)
+    return fenced(vectors.transform(known.withColumn("grams", F.concat("words", "pairs"))).drop("words", "grams"))
 
 
 def _constant(value: list, kind: str) -> Column:
@@ -179,18 +180,27 @@ def _classified(featured: DataFrame, classifier: LogisticRegressionModel) -> Dat
     return chances.withColumn("certainty", 1 - F.get("chances", F.lit(0)))
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_documents: int = SAMPLE_DOCUMENTS) -> LicenseModel:
-    """Learns from the known sentences and the paragraphs of the `sample_documents` documents whose ids hash lowest."""
-    place = F.xxhash64(F.col(id_col))
+def _plain_lines(docs: DataFrame, text_col: str) -> DataFrame:
+    """Known `words` and `pairs` of all lines that resemble no notice; each combination once."""
+    lines = _known(docs.select(F.explode(F.split(text_col, "\n")).alias("paragraph")))
+    alike = lines.select(*(F.array_sort(F.array_distinct(c)).alias(c) for c in ("words", "pairs"))).distinct().checkpoint()
+    notices = alike.select("pairs").distinct().repartition(docs.sparkSession.sparkContext.defaultParallelism)  # few bytes, much work
+    closest = fenced(notices.withColumn("closest", _closest()))
+    return alike.join(closest.where(F.col("closest.similarity") >= MIN_RESEMBLANCE), "pairs", "left_anti")
+
+
+def train(docs: DataFrame, text_col: str = "text") -> LicenseModel:
+    """Learns from the known sentences and all plain lines of the documents, which together weigh no more than the sentences."""
     checkpoint_root(docs.sparkSession)
-    sample = docs.select(place.alias("place"), F.col(text_col).alias("text")).orderBy("place").limit(sample_documents).checkpoint()
-    paragraphs = _featured(sample.select(F.explode(F.split("text", "\n")).alias("paragraph"), F.lit(0).alias("label")))
-    plain = fenced(paragraphs.withColumn("closest", _closest())).where(F.col("closest.similarity") < MIN_RESEMBLANCE).drop("closest")
-    held_out = F.pmod(F.xxhash64("paragraph"), F.lit(5)) == 0
-    known = _constant([{"paragraph": s, "label": label} for s, label in _sentences()], "array<struct<paragraph: string, label: int>>")
-    training = plain.where(~held_out).unionByName(_featured(docs.sparkSession.range(1).select(F.inline(known))))
-    classifier = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial").fit(training.select("features", "label").coalesce(4))
-    wrong = _classified(plain.where(held_out), classifier).agg(F.max("certainty")).first()[0]
+    held_out = F.pmod(F.xxhash64("words", "pairs"), F.lit(5)) == 0
+    plain = _featured(_plain_lines(docs, text_col).withColumn("held_out", held_out)).checkpoint()
+    sentences = _sentences()
+    weight = min(1.0, len(sentences) / max(1, plain.count()))
+    known = _constant([{"paragraph": s, "label": label} for s, label in sentences], "array<struct<paragraph: string, label: int>>")
+    stated = _featured(_known(docs.sparkSession.range(1).select(F.inline(known)))).select("features", "label", F.lit(1.0).alias("weight"))
+    training = plain.where("not held_out").select("features", F.lit(0).alias("label"), F.lit(weight).alias("weight")).unionByName(stated)
+    classifier = LogisticRegression(maxIter=40, regParam=1e-4, family="multinomial", weightCol="weight").fit(training)
+    wrong = _classified(plain.where("held_out"), classifier).agg(F.max("certainty")).first()[0]
     return LicenseModel(classifier, max(0.5, wrong or 0.0))
 
 
@@ -261,10 +271,10 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     `license` is a family, or "unknown" where no known notice confirms one. A line states one licence at most. Null and
     empty texts state none. Repeated rows are scanned one by one; no rows give no rows.
     """
-    model = model or train(docs, id_col, text_col)
+    model = model or train(docs, text_col)
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     paragraphs = numbered.select("row", "id", F.inline(_paragraphs(F.col("text"))))
-    stated = _classified(_featured(paragraphs), model.classifier).where(F.col("certainty") >= 0.5)
+    stated = _classified(_featured(_known(paragraphs)), model.classifier).where(F.col("certainty") >= 0.5)
     families = F.slice("chances", 2, len(FAMILIES))
     likeliest = F.get(F.array(*map(F.lit, FAMILIES)), (F.array_position(families, F.array_max(families)) - 1).cast("int"))
     guessed = fenced(stated.select("row", "id", "line", "lines", "paragraph", "pairs", "certainty", likeliest.alias("family")))

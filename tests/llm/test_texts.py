@@ -304,6 +304,13 @@ def test_licenses_of_no_known_family(spark, docs):
     assert licenses_of(spark, docs, texts + plain) == [[(0, "unknown")]] * len(texts) + [[]] * len(plain)
 
 
+def test_plain_lines_of_every_document_are_learned(spark):
+    """Sentences that only a few of many documents hold are known as plain text, too."""
+    rare = ["This license plate is custom.", "The boost from the eclipse license was small.", "A boost for the public domain."]
+    rows = [(i, rare[i % 3] if i % 100 == 0 else PROSE) for i in range(3000)]
+    assert licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect() == []
+
+
 def test_wrapped_licenses(spark, docs):
     header = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
               "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version.")
