@@ -8,6 +8,8 @@ them without sorting; pairs of all other tiles are sorted and counted as
 coordinates. The frequent pairs of one level get ranks and serve as left sides of
 the next.
 
+Texts are split into words once and stored as 64-bit codes, from which all levels are counted.
+
 Only what is bounded is sent to the workers: the ranks of the most frequent phrases,
 and one bit per hash value for the rest, which lets through a few phrases too many but none
 too few. Counts are merged where the texts lie before they travel.
@@ -15,7 +17,6 @@ too few. Counts are merged where the texts lie before they travel.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -38,20 +39,23 @@ TOP = 2000
 RANKED = 1 << 16
 FILTER_BITS = 1 << 26
 #: A tile has this many ranks on each side. It is counted densely if it has a pair for every eighth address at least.
-TILE = 1 << 10
+TILE = 1 << 9
 #: Pairs that a worker holds before it counts them.
-HELD_PAIRS = 1 << 22
-#: Texts that a worker splits into words at a time.
-TEXTS_AT_ONCE = 1 << 10
+HELD_PAIRS = 1 << 19
+#: What a worker takes at a time of texts, runs and rows of counts.
+TEXTS_AT_ONCE, RUNS_AT_ONCE, ROWS_AT_ONCE = 1 << 10, 1 << 11, 1 << 17
+#: Texts are stored in runs of about so many words, cut at breaks. A worker remembers so many words that it has spelt.
+RUN, SPELT_WORDS = 128, 1 << 20
+#: A run: its language, number of words, their codes (64 bits each), and new words with their codes.
+CODED = "lang string, n long, codes binary, new_codes array<long>, new_words array<string>"
 NO_LANGUAGE = "und"
 
-_BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]+")
 _TURN = 21
-
-
-def tokens(text: str | None) -> list[bytes]:
-    """The lower-case words of a text, with a full stop for every break between pieces and at the end."""
-    return _BREAKS.sub(b" . ", (text or "").encode("utf-8", "surrogatepass").lower()).split() + [b"."]
+#: What each byte is: 0 between words, 1 in a word, 2 a break between pieces. And its lower case.
+_KIND = np.ones(256, np.uint8)
+_KIND[list(b" \t")] = 0
+_KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -83,7 +87,7 @@ class Frequent:
             part = np.frombuffer(r["bits"], np.uint8)
             start = (r["bucket"] - 1) * len(part)
             bits[start:start + len(part)] = part[:len(bits) - start]
-        order = np.argsort(top)
+        order = np.argsort(top).astype(np.int32)
         return cls(top[order], order, bits)
 
     def holds(self, codes: np.ndarray) -> np.ndarray:
@@ -94,10 +98,10 @@ class Frequent:
     def ranks_of(self, codes: np.ndarray) -> np.ndarray:
         """Frequency ranks from 0; -1 beyond the ranked ones."""
         if not len(self.codes):
-            return np.full(len(codes), -1)
+            return np.full(len(codes), -1, np.int32)
         signed = codes.view(np.int64)
         at = np.minimum(np.searchsorted(self.codes, signed), len(self.codes) - 1)
-        return np.where(self.codes[at] == signed, self.ranks[at], -1)
+        return np.where(self.codes[at] == signed, self.ranks[at], np.int32(-1))
 
 
 def count_pairs(left: np.ndarray, right: np.ndarray, lefts: Frequent, rights: Frequent,
@@ -117,68 +121,109 @@ def count_pairs(left: np.ndarray, right: np.ndarray, lefts: Frequent, rights: Fr
     rest = ~np.isin(tiles, dense[dense >= 0])
     if rest.any():
         left, right = left[rest], right[rest]
-        _, first, counts = np.unique(_join(left, right), return_index=True, return_counts=True)
-        yield left[first], right[first], counts
+        codes = _join(left, right)
+        order = np.argsort(codes)
+        codes = codes[order]
+        start = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+        first = order[start]
+        yield left[first], right[first], np.diff(start, append=len(codes))
+
 
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The lower-case words of texts, and whether each token is a word or a break.
 
-def _coded(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, pa.DictionaryArray]]:
-    """(language, codes by token, distinct tokens) per language of a part of a batch of (language, text). Breaks have code 0."""
-    for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-        by_language: dict[str, list[bytes]] = {}
-        for language, text in zip(*(c.to_pylist() for c in batch.slice(start, TEXTS_AT_ONCE).columns), strict=True):
-            by_language.setdefault(language, []).extend(tokens(text))
-        for language, found in by_language.items():
-            column = pa.array(found, pa.large_binary()).dictionary_encode()
-            seed = crc32(language.encode())
-            codes = np.array([0 if w == b"." else xxhash.xxh3_64_intdigest(w, seed) for w in column.dictionary.to_pylist()], np.uint64)
-            yield language, codes[column.indices.to_numpy()], column
+    Breaks in a row count as one, and every text ends with a break.
+    """
+    lines = pc.binary_join_element_wise(texts.cast(pa.large_string()), *(pa.scalar(end, pa.large_string()) for end in ("", "\n")))
+    size = np.frombuffer(lines.buffers()[1], np.int64)[len(lines)]
+    data = np.frombuffer(lines.buffers()[2], np.uint8)[:size]
+    kind = _KIND[data]
+    inside = kind == 1
+    edge = np.flatnonzero(np.diff(inside, prepend=False))  # starts and ends of words in turn
+    offsets = np.concatenate([[0], np.cumsum(edge[1::2] - edge[::2])])
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(_LOWER[data[inside]])])
+    token = kind == 2
+    token[edge[::2]] = True
+    is_word = inside[token]
+    return words.dictionary_encode(), is_word[is_word | np.concatenate([[True], is_word[:-1]])]
+
+
+def _code_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts (lang, text) as runs of word codes, 0 for a break. Each word is also spelt, where a worker meets it first or again after long."""
+    spelt = np.zeros(SPELT_WORDS, np.uint64)
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            for language in part["lang"].unique().to_pylist():
+                found, is_word = _split(part["text"].filter(pc.equal(part["lang"], language)).fill_null(""))
+                seed = crc32(language.encode())
+                known = np.array([xxhash.xxh3_64_intdigest(w, seed) for w in found.dictionary.to_pylist()], np.uint64)
+                codes = np.zeros(len(is_word), np.uint64)
+                codes[is_word] = known[found.indices.to_numpy()]
+                place = known % np.uint64(SPELT_WORDS)
+                new = spelt[place] != known
+                spelt[place] = known
+                breaks = np.flatnonzero(~is_word)
+                cuts = np.append(breaks[:-1][np.diff(breaks[:-1] // RUN, prepend=0) > 0], breaks[-1]) + 1
+                rows, offsets = len(cuts), np.concatenate([[0], cuts])
+                first = pa.array([0] + [int(new.sum())] * rows, pa.int32())  # all new words go with the first run
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([language] * rows, pa.string()), pa.array(np.add.reduceat(is_word, offsets[:-1], dtype=np.int64)),
+                    pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer((offsets * 8).astype(np.int32)), pa.py_buffer(codes)]),
+                    pa.ListArray.from_arrays(first, pa.array(known.view(np.int64)[new])),
+                    pa.ListArray.from_arrays(first, found.dictionary.filter(pa.array(new)).cast(pa.binary()).cast(pa.string()))],
+                    ["lang", "n", "codes", "new_codes", "new_words"])
+
+
+def _stored_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The codes of some whole runs at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, RUNS_AT_ONCE):
+            yield np.frombuffer(b"".join(batch["codes"].slice(start, RUNS_AT_ONCE).to_pylist()), np.uint64)
+
+
+def _rows(columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Columns of numbers as batches of bounded size."""
+    batch = pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns.values()], list(columns))
+    yield from (batch.slice(start, ROWS_AT_ONCE) for start in range(0, batch.num_rows, ROWS_AT_ONCE))
+
+
+def _held(parts: Iterator[tuple[np.ndarray, ...]], size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Arrays side by side, joined until they have `size` entries."""
+    held, entries = [], 0
+    for part in parts:
+        held.append(part)
+        entries += len(part[0])
+        if entries >= size:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, entries = [], 0
+    if entries:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["lang", "word", "code", "n"]
-    for batch in batches:
-        for language, codes, column in _coded(batch):
-            counts = np.bincount(column.indices.to_numpy(), minlength=len(column.dictionary))
-            first = np.empty(len(counts), np.uint64)
-            first[column.indices.to_numpy()] = codes
-            found = pa.RecordBatch.from_arrays([
-                pa.array([language] * len(counts), pa.string()), column.dictionary.cast(pa.binary()).cast(pa.string()),
-                pa.array(first.view(np.int64)), pa.array(counts, pa.int64())], names)
-            yield found.filter(pc.not_equal(found["code"], 0))
+    for codes, in _held(((codes[codes != 0],) for codes in _stored_codes(batches)), HELD_PAIRS):
+        found, counts = np.unique(codes, return_counts=True)
+        yield from _rows({"code": found, "n": counts})
 
 
 def _pair_counter(levels: list[Broadcast]):
     """Counts phrases one word longer than the last of `levels`, whose first are the frequent words."""
-    def pairs(batch: pa.RecordBatch, known: list[Frequent]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for _, words, _ in _coded(batch):
-            common = (words != 0) & known[0].holds(words)
-            phrases, good = words, common
-            for level in known[1:]:
-                phrases, good = _join(phrases[:-1], words[len(words) - len(phrases) + 1:]), good[:-1] & common[len(words) - len(good) + 1:]
-                good &= level.holds(phrases)
-            # The phrase from the second word on must be frequent, too.
-            both = good[:-1] & (good[1:] if len(known) > 1 else common[1:])
-            yield phrases[:-1][both], words[len(words) - len(phrases) + 1:][both]
+    def pairs(words: np.ndarray, known: list[Frequent]) -> tuple[np.ndarray, np.ndarray]:
+        common = (words != 0) & known[0].holds(words)
+        phrases, good = words, common
+        for level in known[1:]:
+            phrases, good = _join(phrases[:-1], words[len(words) - len(phrases) + 1:]), good[:-1] & common[len(words) - len(good) + 1:]
+            good &= level.holds(phrases)
+        # The phrase from the second word on must be frequent, too.
+        both = good[:-1] & (good[1:] if len(known) > 1 else common[1:])
+        return phrases[:-1][both], words[len(words) - len(phrases) + 1:][both]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = [level.value for level in levels]
-        held, size = [], 0
-
-        def counted() -> Iterator[pa.RecordBatch]:
-            left, right = (np.concatenate(side) for side in zip(*held, strict=True))
+        for left, right in _held((pairs(words, known) for words in _stored_codes(batches)), HELD_PAIRS):
             for a, b, n in count_pairs(left, right, known[-1], known[0]):
-                yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(n, pa.int64())],
-                                                 ["left", "right", "n"])
-
-        for batch in batches:
-            for pair in pairs(batch, known):
-                held.append(pair)
-                size += len(pair[0])
-                if size >= HELD_PAIRS:
-                    yield from counted()
-                    held, size = [], 0
-        if size:
-            yield from counted()
+                yield from _rows({"left": a, "right": b, "n": n})
 
     return run
 
@@ -193,16 +238,21 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     spark = docs.sparkSession
     folder = fresh_folder(spark, "phrases")
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    (texts.mapInArrow(_count_words, "lang string, word string, code bigint, n bigint").groupBy("lang", "word", "code")
-     .agg(F.sum("n").alias("n")).write.parquet(f"{folder}/words"))
-    vocabulary = spark.read.parquet(f"{folder}/words")
-    totals = vocabulary.groupBy("lang").agg(F.sum("n").alias("total"))
-    words = vocabulary.where(F.col("n") >= min_count)
+    texts.mapInArrow(_code_texts, CODED).write.parquet(f"{folder}/texts")
+    coded = spark.read.schema(CODED).parquet(f"{folder}/texts")
+    totals = coded.groupBy("lang").agg(F.sum("n").alias("total"))
+    codes = coded.select("codes")
+    (codes.mapInArrow(_count_words, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+     .write.parquet(f"{folder}/counts"))
+    spelt = (coded.select("lang", F.explode(F.arrays_zip("new_codes", "new_words")).alias("new"))
+             .select("lang", F.col("new.new_words").alias("word"), F.col("new.new_codes").alias("code")))
+    spelt.join(spark.read.parquet(f"{folder}/counts"), "code").distinct().write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
     found = words.select("lang", F.col("word").alias("phrase"), "code", "n", F.array("code").alias("words"))
     known, levels, every = [], found, found
     for length in range(2, max_words + 1):
         known.append(spark.sparkContext.broadcast(Frequent.of(levels)))
-        pairs = (texts.mapInArrow(_pair_counter(known), "left bigint, right bigint, n bigint").groupBy("left", "right")
+        pairs = (codes.mapInArrow(_pair_counter(known), "left bigint, right bigint, n bigint").groupBy("left", "right")
                  .agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
         last = words.select(F.col("code").alias("right"), "word")
         (levels.select("lang", "phrase", "words", F.col("code").alias("left")).join(pairs, "left").join(last, "right")

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderlake.llm import collocations as co
@@ -74,3 +75,14 @@ def test_tiles_count_like_a_counter():
                 assert (x, y) not in got
                 got[x, y] = c
         assert got == Counter(zip(left.tolist(), right.tolist()))
+
+
+def test_a_long_text_is_held_and_sent_in_short_parts(monkeypatch):
+    monkeypatch.setattr(co, "ROWS_AT_ONCE", 100)
+    text = " ".join(f"w{i % 700} x{i % 11}," for i in range(5000))
+    runs = list(co._code_texts(iter([pa.RecordBatch.from_pydict({"lang": ["en", "en"], "text": [text, None]})])))
+    codes = [r for batch in runs for r in batch["codes"].to_pylist()]
+    assert max(map(len, codes)) <= 8 * 2 * co.RUN and sum(n for batch in runs for n in batch["n"].to_pylist()) == 10_000
+    counts = list(co._count_words(iter(runs)))
+    assert max(batch.num_rows for batch in counts) <= 100
+    assert sorted(n for batch in counts for n in batch["n"].to_pylist()) == sorted(Counter(text.replace(",", "").split()).values())
