@@ -111,6 +111,16 @@ def test_record_shape(spark, log):
     assert 20 not in recs and 5 not in recs
 
 
+def test_only_the_columns_asked_for_are_computed(log):
+    classified = classify_messages(log)
+    plan = lake_rows(classified)._jdf.queryExecution().optimizedPlan().toString()
+    assert "map_concat" in plan and "payload.source.lsn" not in plan and "payload.source.ts_ms" not in plan
+    # Records are only made for messages that pass the filter, which stands below them.
+    assert plan.index("map_concat") < plan.index("Filter (")
+    counted = classified.groupBy("outcome").count()._jdf.queryExecution().optimizedPlan().toString()
+    assert "map_concat" not in counted and "transform_values" not in counted
+
+
 def test_plan_parses_once_without_python_or_shuffle(log):
     plan = lake_rows(classify_messages(log))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson(") == 1
